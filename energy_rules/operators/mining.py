@@ -6,11 +6,10 @@ Two itemset miners share one output shape ``(group..., items, freq)``:
   baskets (one app, one file). Its result is materialized with a reliable
   checkpoint, because FP-Growth's output is lazy and would otherwise re-mine
   on every use.
-* :func:`grouped_itemsets` mines many baskets sets at once (every app, every
-  request, every exclusion set) as plain aggregations: identical baskets are
-  first counted per group, then every non-empty subset of each distinct
-  basket is weighted by that count and summed. With one item per feature a
-  basket has at most ``2^features - 1`` subsets, whatever the row count.
+* :func:`grouped_itemsets` mines many basket sets at once (every app, every
+  request, every exclusion set) with aggregations and semi-joins: identical
+  baskets are first counted per group, then itemsets grow level by level,
+  extending only frequent ones (Apriori's anti-monotone pruning).
 
 Rules, pruning and ranking are joins and windows on top of either.
 A threshold ``min_support`` needs ``ceil(min_support * n)`` baskets, in double
@@ -21,7 +20,9 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,7 +64,6 @@ def fpgrowth_itemsets(baskets: DataFrame, min_support: float, num_partitions: in
     return itemsets, n, elapsed
 
 
-_ALL_SUBSETS = "transform(sequence(1, shiftleft(1, size(items)) - 1), m -> filter(items, (x, i) -> (shiftright(m, i) & 1) = 1))"
 _PROPER_SUBSETS = (
     "transform(sequence(1, shiftleft(1, size(antecedent)) - 2), "
     "m -> filter(antecedent, (x, i) -> (shiftright(m, i) & 1) = 1))"
@@ -75,30 +75,60 @@ def basket_counts(baskets: DataFrame, group_cols: Sequence[str] = ()) -> DataFra
     return baskets.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
 
 
-def grouped_itemsets(baskets: DataFrame, group_cols: Sequence[str], min_support) -> DataFrame:
+def _materialize(df: DataFrame) -> DataFrame:
+    """Cache ``df`` and write it to the checkpoint folder in one computation, cutting its lineage."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.checkpoint(eager=True)
+
+
+def _cache(df: DataFrame) -> DataFrame:
+    """Keep a level of the search in memory (spilling to disk) for the next level to read."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def grouped_itemsets(item_rows: DataFrame, group_cols: Sequence[str], item_cols: Sequence[str], min_support) -> DataFrame:
     """Frequent itemsets of every group: ``(group..., items, freq, n)``.
 
-    ``min_support`` is a number or a column of ``baskets`` that is constant
-    per group (for example a request's own threshold). Items must be
-    distinct within a basket.
+    ``item_rows`` holds one row per basket with one column per feature
+    (``item_cols``), NULL where the basket has no item of that feature.
+    ``min_support`` is a number or a column constant per group.
+
+    Level-wise search over distinct baskets: identical baskets are counted
+    once per group, then level ``k + 1`` extends only the frequent
+    ``k``-itemsets a basket holds, by features after the last one used, so
+    infrequent itemsets are never extended. An itemset is a feature mask
+    plus the basket's items at those features; each level is one
+    aggregation and one semi-join over the cached previous level; the
+    distinct baskets are checkpointed, so a lost level is recomputed from
+    them, never from the source.
     """
     keys = list(group_cols)
     if not keys:
         # One group: give it a constant key so every join below is an equi-join.
-        out = grouped_itemsets(baskets.withColumn("_group", F.lit(0)), ["_group"], min_support)
+        out = grouped_itemsets(item_rows.withColumn("_group", F.lit(0)), ["_group"], item_cols, min_support)
         return out.drop("_group")
+    items = list(item_cols)
+    k = len(items)
+    if k > 20:
+        raise ValueError(f"grouped mining enumerates 2^features subsets; {k} features is too many")
     support_col = min_support if isinstance(min_support, Column) else F.lit(float(min_support))
-    with_support = baskets.withColumn("_support", support_col)
+    with_support = item_rows.withColumn("_support", support_col)
     counts = with_support.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max("_support").alias("_support"))
-    distinct_baskets = (
-        with_support.where(F.size("items") > 0)
-        .groupBy(*keys, F.array_sort("items").alias("items"))
-        .agg(F.count(F.lit(1)).alias("w"))
+    weighted = with_support.groupBy(*keys, *items).agg(F.count(F.lit(1)).alias("w"))
+    # Bit j of a mask selects feature j. Only masks inside the basket's own
+    # presence mask give itemsets it holds; an itemset is the item columns
+    # with the unselected ones NULL, so grouping stays on plain columns.
+    present = reduce(lambda a, b: a + b, [F.when(F.col(c).isNotNull(), 1 << j).otherwise(0) for j, c in enumerate(items)])
+    subsets = (
+        weighted.withColumn("_present", present)
+        .select(*keys, *items, "w", "_present", F.explode(F.sequence(F.lit(1), F.lit((1 << k) - 1))).alias("_mask"))
+        .where(F.col("_mask").bitwiseAND(F.col("_present")) == F.col("_mask"))
+        .select(*keys, "w", *[F.when(F.col("_mask").bitwiseAND(1 << j) != 0, F.col(c)).alias(c) for j, c in enumerate(items)])
     )
-    subsets = distinct_baskets.select(*keys, "w", F.explode(F.expr(_ALL_SUBSETS)).alias("items"))
-    freq = subsets.groupBy(*keys, "items").agg(F.sum("w").alias("freq"))
+    freq = subsets.groupBy(*keys, *items).agg(F.sum("w").alias("freq"))
+    itemsets = freq.select(*keys, F.array_sort(F.array_compact(F.array(*[F.col(c) for c in items]))).alias("items"), "freq")
     return (
-        freq.join(counts, keys)
+        itemsets.join(counts, keys)
         .where(F.col("freq") >= min_count(F.col("_support"), F.col("n")))
         .drop("_support")
     )
@@ -131,7 +161,7 @@ def association_rules(
         candidates = candidates.where(F.col("consequent").startswith(consequent_prefix))
     candidates = candidates.withColumn("antecedent", F.array_remove("items", F.col("consequent")))
     antecedents = itemsets.select(*keys, F.col("items").alias("antecedent"), F.col("freq").alias("ant_freq"))
-    singles = itemsets.where(F.size("items") == 1).select(*keys, F.col("items")[0].alias("consequent"), F.col("freq").alias("item_freq"))
+    singles = itemsets.where(F.size("items") == 1).select(*keys, F.get(F.col("items"), 0).alias("consequent"), F.col("freq").alias("item_freq"))
     confidence = F.col("freq").cast("double") / F.col("ant_freq").cast("double")
     return (
         candidates.join(antecedents, keys + ["antecedent"])

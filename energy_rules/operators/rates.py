@@ -110,14 +110,21 @@ def rates_from_flat_pairs(flat: DataFrame, registrations: DataFrame) -> DataFram
     return with_regs.select(*RATE_COLUMNS, utc_day(F.col("time")).alias("day"))
 
 
-def pairs_to_rates(pairs: DataFrame, registrations: DataFrame) -> DataFrame:
-    """Rates from stored pairs; exact repeat pairs count once. No device filter."""
-    return rates_from_flat_pairs(flatten_pairs(pairs.dropDuplicates()), registrations)
+def pairs_to_rates(pairs: DataFrame, registrations: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Rates from stored pairs; exact repeat pairs count once (unless the caller already removed them).
+
+    No device filter.
+    """
+    return rates_from_flat_pairs(flatten_pairs(pairs.dropDuplicates() if dedupe else pairs), registrations)
 
 
 def samples_to_pairs_flat(samples: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Consecutive Android sample pairs as flat columns (see :func:`flatten_pairs`)."""
-    flat = android_only(flatten_samples(samples))
+    return flat_samples_to_pairs(android_only(flatten_samples(samples)), bucket_seconds)
+
+
+def flat_samples_to_pairs(flat: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Consecutive pairs of already flattened samples (no device filter)."""
     paired = pair_consecutive(flat, ["battery_level", "apps"], bucket_seconds)
     return paired.select(
         "uuid", "sample_id", "time", "battery_level", "apps",

@@ -89,6 +89,25 @@ def samples_to_recent_rates_job(spark: SparkSession, tables_dir: str, cutoff: st
     return _write_rates(spark, rate_ops.recent_rates(rates.drop("day"), cutoff), path)
 
 
+def upsert_rates_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Merge rates computed from the raw samples into the stored rates, keyed by sample id.
+
+    The stored rates (one row per sample id) are written as the day-partitioned
+    table first; the merge then rewrites only the days it touches.
+    """
+    from energy_rules.operators.upsert import merge_rates
+
+    path = _out(spark, "upsert_rates", tables_dir, output=output)
+    old = with_day(read_named_table(spark, tables_dir, "drain_rates").dropDuplicates(["sample_id"]))
+    write_partitioned_by_day(old, path)
+    new = rate_ops.samples_to_rates(
+        read_named_table(spark, tables_dir, "device_samples"),
+        read_named_table(spark, tables_dir, "registrations"),
+    )
+    merge_rates(spark, path, new)
+    return spark.read.schema(RATES_BY_DAY).parquet(path)
+
+
 def attach_registrations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device details valid at each distinct stored pair's later sample."""
     return rate_ops.attach_registrations(
