@@ -87,3 +87,13 @@ def test_population_sizes_add_up(spark):
         s = sizes[f]
         assert s["valid"] + s["missing"] + s["invalid"] == len(rows)
     assert sizes["x"]["valid"] == sum(1 for r in rows if _valid_x(r[1]))
+
+
+def test_exact_cuts_on_a_large_tied_population(spark):
+    # Many ties and a population far above the sketch accuracy used here.
+    rnd = random.Random(21)
+    rows = [(0, float(rnd.randint(0, 40)) if rnd.random() < 0.5 else rnd.uniform(0, 100), rnd.gauss(0, 5)) for _ in range(20000)]
+    df = spark.createDataFrame(rows, "g int, x double, y double")
+    got = {r["feature"]: r["cuts"] for r in fit_cuts(df, SPEC, exact=True, accuracy=500).collect()}
+    assert got["x"] == brute([r[1] for r in rows if _valid_x(r[1])], 4)
+    assert got["y"] == brute([r[2] for r in rows], 3)
