@@ -81,12 +81,17 @@ def fit_cuts(
     group_cols: Sequence[str] = (),
     exact: bool = True,
     accuracy: int = DEFAULT_ACCURACY,
+    fallback: bool = True,
+    with_counts: bool = False,
 ) -> DataFrame:
     """Cut points per (group, feature): ``(group..., feature, cuts ARRAY<DOUBLE>)``.
 
     Only features with cut points get a row; an empty population gives an
     empty array. With ``exact=False`` every cut is within ``n / accuracy``
-    ranks of the exact one.
+    ranks of the exact one. ``fallback=False`` leaves out the redo of
+    missed brackets (a target then lacks its cut; callers that collect the
+    result can check ``n`` from ``with_counts`` and redo). ``with_counts``
+    adds the population size ``n``.
     """
     feats = cut_features(features)
     pop = population(df, feats, group_cols)
@@ -114,7 +119,7 @@ def fit_cuts(
             *keys,
             _by_buckets(bucket_values, lambda b: F.array(*[F.col("sketch")[at[p]] for p in _positions(b)])).alias("cuts"),
         )
-        return _complete(grid, cuts, keys)
+        return _complete(grid, cuts, keys, stats if with_counts else None)
 
     nt = max(bucket_values) - 1
     n = F.col("n").cast("double")
@@ -169,11 +174,11 @@ def fit_cuts(
         .agg(F.count(F.lit(1)).alias("cnt"))
         .select(*keys, "t", "v", "cnt", F.lit(0).cast("long").alias("below"), "rank")
     )
-    found = picked.unionByName(_first_reaching(redo, keys))
+    found = picked.unionByName(_first_reaching(redo, keys)) if fallback else picked
     cuts = found.groupBy(*keys).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("t", "cut"))), lambda s: s["cut"]).alias("cuts")
     )
-    return _complete(grid, cuts, keys)
+    return _complete(grid, cuts, keys, stats if with_counts else None)
 
 
 def _first_reaching(band: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -191,10 +196,15 @@ def _first_reaching(band: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _complete(grid: DataFrame, cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return grid.join(cuts, keys, "left").select(
+def _complete(grid: DataFrame, cuts: DataFrame, keys: Sequence[str], stats: DataFrame | None = None) -> DataFrame:
+    out = grid.join(cuts, keys, "left").select(
         *keys, F.coalesce(F.col("cuts"), F.array().cast("array<double>")).alias("cuts")
     )
+    if stats is None:
+        return out
+    return out.join(stats.select(*keys, "n", "buckets"), keys, "left").select(
+        *keys, "cuts", F.coalesce("n", F.lit(0).cast("long")).alias("n"), "buckets"
+    )
 
 
 def population_sizes(df: DataFrame, features: Sequence[Feature] = DEFAULT_FEATURES) -> DataFrame:

@@ -70,8 +70,17 @@ class Mined:
 
 def fit_source_cuts(features_df: DataFrame, exact: bool = True, accuracy: int = DEFAULT_ACCURACY,
                     features: Sequence[Feature] = DEFAULT_FEATURES) -> dict[str, list[float]]:
-    """Fit and collect one basket source's cuts."""
-    return cuts_as_map(fit_cuts(features_df, features, exact=exact, accuracy=accuracy))
+    """Fit and collect one basket source's cuts.
+
+    Exact cuts are first fitted without the redo of missed brackets; only
+    when a feature with values comes back short of cuts is the full plan run.
+    """
+    if not exact:
+        return cuts_as_map(fit_cuts(features_df, features, exact=False, accuracy=accuracy))
+    rows = fit_cuts(features_df, features, exact=True, accuracy=accuracy, fallback=False, with_counts=True).collect()
+    if any(r["n"] > 0 and len(r["cuts"]) < r["buckets"] - 1 for r in rows):
+        return cuts_as_map(fit_cuts(features_df, features, exact=True, accuracy=accuracy))
+    return {r["feature"]: list(r["cuts"]) for r in rows}
 
 
 def mine_features(

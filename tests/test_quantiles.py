@@ -97,3 +97,14 @@ def test_exact_cuts_on_a_large_tied_population(spark):
     got = {r["feature"]: r["cuts"] for r in fit_cuts(df, SPEC, exact=True, accuracy=500).collect()}
     assert got["x"] == brute([r[1] for r in rows if _valid_x(r[1])], 4)
     assert got["y"] == brute([r[2] for r in rows], 3)
+
+
+def test_source_cuts_redo_missed_brackets(spark):
+    from energy_rules.plans.app_rules import fit_source_cuts
+
+    rows = _data(13, 2000)
+    df = spark.createDataFrame(rows, "g int, x double, y double")
+    for accuracy in (4, 10000):
+        got = fit_source_cuts(df, exact=True, accuracy=accuracy, features=SPEC)
+        assert got["x"] == brute([r[1] for r in rows if _valid_x(r[1])], 4)
+        assert got["y"] == brute([r[2] for r in rows if _valid_y(r[2])], 3)
