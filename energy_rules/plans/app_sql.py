@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the one-app mining chain, used by the tests.
+"""Expected-result SQL (DuckDB dialect) for the one-app mining chain, used by the tests.
 
 Each constant states a job's result over the stored tables registered as
 views under their names, for the default app, support 0.01, confidence 0.5

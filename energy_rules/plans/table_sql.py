@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the table jobs, used by the tests.
+"""Expected-result SQL (DuckDB dialect) for the table jobs, used by the tests.
 
 The stored tables are registered as views under their names. Days are UTC
 dates computed from epoch seconds; the default cutoff 2016-06-22 00:00 UTC

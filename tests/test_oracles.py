@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, row for row, on the small and the dirty tables."""
+"""Each job against its expected-result SQL, row for row, on the small and the dirty tables."""
 
 import pytest
 
