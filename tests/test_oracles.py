@@ -38,6 +38,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, duck, folder, name, job, sql):
+def test_job_matches_expected_sql(spark, duck, folder, name, job, sql):
     tables = data_dir(folder)
     assert_same_rows(job(spark, tables), duck(tables).sql(sql))
