@@ -73,16 +73,23 @@ def pair_consecutive(samples: DataFrame, carried: list[str], bucket_seconds: int
     """
     bucket = F.floor(F.col("time") / F.lit(bucket_seconds))
     s = samples.withColumn("_bucket", bucket).repartition("uuid", "_bucket")
-    s = s.dropDuplicates(["uuid", "_bucket", "sample_id"])
     prev_fields = ["time", "sample_id", *carried]
     order = Window.partitionBy("uuid", "_bucket").orderBy("time", "sample_id")
-    s = s.withColumn("_prev", F.lag(F.struct(*prev_fields)).over(order))
-    last = s.groupBy("uuid", "_bucket").agg(F.max(F.struct(*prev_fields)).alias("_last"))
+    # Copies share (time, sample_id), so they sit next to each other in the window order.
+    s = (
+        s.withColumn("_copy", F.coalesce(F.lag("sample_id").over(order) == F.col("sample_id"), F.lit(False)))
+        .where(~F.col("_copy"))
+        .drop("_copy")
+    )
+    s = s.withColumn("_prev", F.lag(F.struct(*prev_fields)).over(order)).withColumn(
+        "_is_last", F.lead("sample_id").over(order).isNull()
+    )
+    last = s.where("_is_last").select("uuid", "_bucket", F.struct(*prev_fields).alias("_last"))
     by_bucket = Window.partitionBy("uuid").orderBy("_bucket")
     carry = last.select("uuid", "_bucket", F.lag("_last").over(by_bucket).alias("_carry"))
     paired = s.join(carry, ["uuid", "_bucket"], "left")
     return (
         paired.withColumn("prev", F.coalesce(F.col("_prev"), F.col("_carry")))
         .where(F.col("prev").isNotNull())
-        .drop("_prev", "_carry", "_bucket")
+        .drop("_prev", "_carry", "_bucket", "_is_last")
     )

@@ -120,11 +120,12 @@ def test_fpgrowth_and_grouped_miner_match_brute_force(spark):
                 cols = {p.split("=")[0]: p for p in b}
                 rows.append((g, cols.get("rate"), cols.get("cpu"), cols.get("net"), cols.get("screen")))
         df = spark.createDataFrame(rows, "g string, i0 string, i1 string, i2 string, i3 string")
-        got = grouped_itemsets(df, ["g"], ["i0", "i1", "i2", "i3"], support).collect()
-        for g, baskets in groups.items():
-            mine = {tuple(r["items"]): r["freq"] for r in got if r["g"] == g}
-            assert mine == brute_itemsets(baskets, support), (g, support)
-            assert {r["n"] for r in got if r["g"] == g} == {len(baskets)}
+        for method in ("fpgrowth", "enumerate"):
+            got = grouped_itemsets(df, ["g"], ["i0", "i1", "i2", "i3"], support, method=method).collect()
+            for g, baskets in groups.items():
+                mine = {tuple(r["items"]): r["freq"] for r in got if r["g"] == g}
+                assert mine == brute_itemsets(baskets, support), (g, support, method)
+                assert {r["n"] for r in got if r["g"] == g} == {len(baskets)}
 
 
 def test_rules_and_pruning_match_brute_force(spark):
