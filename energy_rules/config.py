@@ -53,3 +53,19 @@ def run_key(*parts: object) -> str:
 def job_dir(spark: SparkSession, job: str, *parts: object) -> str:
     """Output folder for ``job`` run over ``parts`` (inputs and parameters)."""
     return os.path.join(output_root(spark), job, run_key(*parts))
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    The rows are cached while the checkpoint is written, so the input is
+    computed once (an eager checkpoint alone computes it twice), and the
+    cache is released afterwards: later reads come from the checkpoint files.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -28,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from energy_rules.config import ensure_checkpoint_dir
+from energy_rules.config import ensure_checkpoint_dir, materialize
 
 TARGET_PREFIX = "rate="
 
@@ -60,7 +60,7 @@ def fpgrowth_itemsets(baskets: DataFrame, min_support: float, num_partitions: in
         fp = fp.setNumPartitions(int(num_partitions))
     model = fp.fit(items)
     itemsets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
-    itemsets = itemsets.checkpoint(eager=True)
+    itemsets = materialize(itemsets)
     elapsed = int((time.monotonic() - start) * 1000)
     n = items.count()
     return itemsets, n, elapsed
@@ -78,9 +78,7 @@ def basket_counts(baskets: DataFrame, group_cols: Sequence[str] = ()) -> DataFra
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Cache ``df`` and write it to the checkpoint folder in one computation, cutting its lineage."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def _cache(df: DataFrame) -> DataFrame:
@@ -166,7 +164,7 @@ def _banded_fpgrowth(rows: DataFrame, keys: list[str], items: list[str], counts:
         # ceil(support * total) == 2^b exactly, whatever the rounding of the division.
         support = min(1.0, (floor_count - 0.5) / total)
         model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(tagged.where(F.col("_band") == b))
-        found.append(model.freqItemsets.checkpoint(eager=True))
+        found.append(materialize(model.freqItemsets))
     if not found:
         schema = groups.select(*keys).schema.add("items", "array<string>").add("freq", "long").add("n", "long")
         return spark.createDataFrame([], schema)

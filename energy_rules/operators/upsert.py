@@ -19,7 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from energy_rules.config import ensure_checkpoint_dir
+from energy_rules.config import ensure_checkpoint_dir, materialize
 from energy_rules.schemas import RATES_BY_DAY
 from energy_rules.sources.sinks import merge_partitions_by_day, write_partitioned_by_day
 
@@ -53,5 +53,5 @@ def merge_rates(spark: SparkSession, path: str, new: DataFrame, deleted: DataFra
         .distinct()
     )
     kept = existing.join(touched_days, "day", "left_semi").join(keys, "sample_id", "left_anti")
-    merged = kept.select(*RATES_BY_DAY.fieldNames()).unionByName(new).checkpoint(eager=True)
+    merged = materialize(kept.select(*RATES_BY_DAY.fieldNames()).unionByName(new))
     merge_partitions_by_day(merged, path)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from energy_rules.config import ensure_checkpoint_dir
+from energy_rules.config import ensure_checkpoint_dir, materialize
 from energy_rules.functions.features import DEFAULT_FEATURES, Feature
 from energy_rules.operators.cohort import app_features
 from energy_rules.operators.discretize import bin_edges_rows, build_baskets, cuts_columns
@@ -99,7 +99,7 @@ def mine_features(
     # Cut fitting and basket building both read the rows: store the narrow
     # ten-feature projection once in shared storage and cut the lineage.
     ensure_checkpoint_dir(features_df.sparkSession)
-    feats = features_df.checkpoint(eager=True)
+    feats = materialize(features_df)
     cuts = fit_source_cuts(feats, exact, accuracy, features)
     baskets = build_baskets(feats, cuts_columns(cuts, features), excluded, features)
     itemsets, n, fp_ms = fpgrowth_itemsets(baskets, min_support, num_partitions)
@@ -127,7 +127,7 @@ def report_rules(ranked: DataFrame) -> tuple[DataFrame, int]:
             ),
         ).alias("rules")
     )
-    listed = listed.checkpoint(eager=True)
+    listed = materialize(listed)
     return listed, int((time.monotonic() - start) * 1000)
 
 

@@ -18,7 +18,7 @@ from energy_rules.operators.discretize import build_baskets, cuts_columns
 from energy_rules.operators.mining import association_rules, fpgrowth_itemsets, prune_rules, rank_rules, target_rules
 from energy_rules.plans.app_rules import fit_source_cuts
 from energy_rules.sources import read_named_table
-from energy_rules.config import ensure_checkpoint_dir
+from energy_rules.config import ensure_checkpoint_dir, materialize
 
 
 def mine_with_spec(df: DataFrame, features: Sequence[Feature], min_support: float = 0.01, min_confidence: float = 0.5,
@@ -31,7 +31,7 @@ def mine_with_spec(df: DataFrame, features: Sequence[Feature], min_support: floa
     """
     ensure_checkpoint_dir(df.sparkSession)
     cols = sorted({f.column for f in features})
-    rows = df.select(F.monotonically_increasing_id().alias("sample_id"), *cols).checkpoint(eager=True)
+    rows = materialize(df.select(F.monotonically_increasing_id().alias("sample_id"), *cols))
     cuts = fit_source_cuts(rows, exact=exact, features=features)
     baskets = build_baskets(rows, cuts_columns(cuts, features), (), features)
     itemsets, n, _ = fpgrowth_itemsets(baskets, min_support)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from energy_rules.config import job_dir
+from energy_rules.config import job_dir, materialize
 from energy_rules.operators import rates as rate_ops
 from energy_rules.operators.feature_lines import parse_feature_lines, quarantine_feature_lines
 from energy_rules.operators.requests import resolve_mining_requests
@@ -128,14 +128,14 @@ def app_counts_json_job(spark: SparkSession, tables_dir: str, output: str | None
     """Per-app counts over stored rates, also written as one JSON object."""
     path = _out(spark, "app_counts_json", tables_dir, output=output)
     counts = app_counts(read_named_table(spark, tables_dir, "drain_rates"))
-    counts = counts.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else counts
+    counts = materialize(counts)
     write_json_document(counts_json_object(counts), path)
     return counts
 
 
 def _stats_job(spark, rates, path) -> DataFrame:
     stats = app_stats(rates)
-    stats = stats.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else stats
+    stats = materialize(stats)
     write_text_lines(stats_tsv_lines(stats), path)
     return stats
 

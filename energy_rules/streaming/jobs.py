@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from energy_rules.config import ensure_checkpoint_dir
+from energy_rules.config import ensure_checkpoint_dir, materialize
 from energy_rules.operators.cohort import app_cohort
 from energy_rules.operators.feature_lines import parse_feature_lines, quarantine_feature_lines
 from energy_rules.operators.rates import (
@@ -114,11 +114,11 @@ def samples_to_rates_stream(spark: SparkSession, source: str, registrations: Dat
         if table_exists(samples_path):
             stored_ids = spark.read.schema(FLAT_SAMPLES).parquet(samples_path).select("sample_id")
             fresh = fresh.join(stored_ids, "sample_id", "left_anti")
-        fresh = fresh.select(*FLAT_SAMPLES.fieldNames()).checkpoint(eager=True)
+        fresh = materialize(fresh.select(*FLAT_SAMPLES.fieldNames()))
         if fresh.isEmpty():
             return
         rates, replaced = _slice_rates(spark, fresh, samples_path, regs)
-        rates = rates.checkpoint(eager=True)
+        rates = materialize(rates)
         removed = replaced.join(rates.select("sample_id"), "sample_id", "left_anti")
         merge_rates(spark, rates_path, rates, removed)
         fresh.write.mode("append").parquet(samples_path)
