@@ -169,10 +169,6 @@ def cut_features(features: Iterable[Feature]) -> list[NumericFeature]:
     return [f for f in features if isinstance(f, NumericFeature) and f.fits_cuts]
 
 
-def numeric_features(features: Iterable[Feature]) -> list[NumericFeature]:
-    return [f for f in features if isinstance(f, NumericFeature)]
-
-
 def is_excluded(feature: Feature, excluded) -> Column | bool:
     """Whether ``feature``'s items are left out: a Python bool for a fixed set, a Column for per-row sets."""
     if not feature.excludable:

@@ -21,7 +21,3 @@ def midnight_epoch(day: str | _dt.date) -> int:
     if isinstance(day, str):
         day = _dt.date.fromisoformat(day)
     return (day - _EPOCH).days * SECONDS_PER_DAY
-
-
-def as_date(day: str | _dt.date) -> _dt.date:
-    return _dt.date.fromisoformat(day) if isinstance(day, str) else day

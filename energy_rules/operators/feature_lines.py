@@ -42,8 +42,3 @@ def parse_feature_lines(lines: DataFrame, separator: str = FIELD_SEPARATOR) -> D
 def quarantine_feature_lines(lines: DataFrame, separator: str = FIELD_SEPARATOR) -> DataFrame:
     """``(file_name, line_no, line)`` of every line that does not parse, exactly as stored."""
     return _split(lines, separator).where(~F.col("_ok")).select("file_name", "line_no", "line")
-
-
-def split_feature_lines(lines: DataFrame, separator: str = FIELD_SEPARATOR) -> tuple[DataFrame, DataFrame]:
-    """``(parsed, quarantined)`` from one pass of the same split."""
-    return parse_feature_lines(lines, separator), quarantine_feature_lines(lines, separator)

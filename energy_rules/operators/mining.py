@@ -9,9 +9,7 @@ Two itemset miners share one output shape ``(group..., items, freq)``:
 * :func:`grouped_itemsets` mines many basket sets at once (every app, every
   request, every exclusion set): items carry a group id and groups with
   similar thresholds share one FP-Growth run, so the number of runs depends
-  on the spread of thresholds, not on the number of groups. An exhaustive
-  alternative counts every subset of each distinct basket in one
-  aggregation.
+  on the spread of thresholds, not on the number of groups.
 
 Rules, pruning and ranking are joins and windows on top of either.
 A threshold ``min_support`` needs ``ceil(min_support * n)`` baskets, in double
@@ -24,7 +22,6 @@ import time
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,64 +69,19 @@ _PROPER_SUBSETS = (
 )
 
 
-def basket_counts(baskets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """``(group..., n)``: baskets per group, empty baskets included."""
-    return baskets.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    return materialize(df)
-
-
-def _cache(df: DataFrame) -> DataFrame:
-    """Keep a level of the search in memory (spilling to disk) for the next level to read."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def grouped_itemsets(item_rows: DataFrame, group_cols: Sequence[str], item_cols: Sequence[str], min_support,
-                     method: str = "fpgrowth") -> DataFrame:
+def grouped_itemsets(item_rows: DataFrame, group_cols: Sequence[str], item_cols: Sequence[str], min_support) -> DataFrame:
     """Frequent itemsets of every group: ``(group..., items, freq, n)``.
 
     ``item_rows`` holds one row per basket with one column per feature
     (``item_cols``), NULL where the basket has no item of that feature.
-    ``min_support`` is a number or a column constant per group.
-
-    Level-wise search over distinct baskets: identical baskets are counted
-    once per group, then level ``k + 1`` extends only the frequent
-    ``k``-itemsets a basket holds, by features after the last one used, so
-    infrequent itemsets are never extended. An itemset is a feature mask
-    plus the basket's items at those features; each level is one
-    aggregation and one semi-join over the cached previous level; the
-    distinct baskets are checkpointed, so a lost level is recomputed from
-    them, never from the source.
+    ``min_support`` is a number or a column constant per group. Groups with
+    similar thresholds share one FP-Growth run.
     """
     keys = list(group_cols)
-    if not keys:
-        # One group: give it a constant key so every join below is an equi-join.
-        out = grouped_itemsets(item_rows.withColumn("_group", F.lit(0)), ["_group"], item_cols, min_support)
-        return out.drop("_group")
-    items = list(item_cols)
-    k = len(items)
-    if k > 20:
-        raise ValueError(f"grouped mining enumerates 2^features subsets; {k} features is too many")
     support_col = min_support if isinstance(min_support, Column) else F.lit(float(min_support))
     with_support = item_rows.withColumn("_support", support_col)
     counts = with_support.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max("_support").alias("_support"))
-    if method == "fpgrowth":
-        return _banded_fpgrowth(with_support, keys, items, counts)
-    weighted = with_support.groupBy(*keys, *items).agg(F.count(F.lit(1)).alias("w"))
-    packed = _pack_items(weighted, items)
-    if packed is None:
-        freq, decode = _string_subsets(weighted, keys, items)
-    else:
-        freq, decode = _packed_subsets(*packed, keys)
-    # Apply each group's threshold before turning keys back into item lists.
-    frequent = (
-        freq.join(counts, keys)
-        .where(F.col("freq") >= min_count(F.col("_support"), F.col("n")))
-        .drop("_support")
-    )
-    return decode(frequent)
+    return _banded_fpgrowth(with_support, keys, list(item_cols), counts)
 
 
 def _banded_fpgrowth(rows: DataFrame, keys: list[str], items: list[str], counts: DataFrame) -> DataFrame:
@@ -147,14 +99,14 @@ def _banded_fpgrowth(rows: DataFrame, keys: list[str], items: list[str], counts:
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     mins = min_count(F.col("_support"), F.col("n"))
-    groups = _materialize(
+    groups = materialize(
         counts.select(*keys, "n", mins.alias("_min"))
         .withColumn("_band", F.floor(F.log2(F.col("_min"))).cast("int"))
-        .withColumn("_gid", F.row_number().over(Window.orderBy(*keys)).cast("long"))
+        .withColumn("_gid", F.monotonically_increasing_id())
     )
     bands = groups.groupBy("_band").agg(F.sum("n").alias("total")).collect()
     basket = F.array_compact(F.array(*[F.col(c) for c in items]))
-    tagged = _materialize(rows.join(groups.select(*keys, "_gid", "_band"), keys).select(
+    tagged = materialize(rows.join(groups.select(*keys, "_gid", "_band"), keys).select(
         "_band", F.transform(basket, lambda i: F.concat(F.col("_gid").cast("string"), F.lit("|"), i)).alias("items")
     ))
     found = []
@@ -181,90 +133,11 @@ def _banded_fpgrowth(rows: DataFrame, keys: list[str], items: list[str], counts:
     )
 
 
-def _presence(items: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a + b, [F.when(F.col(c).isNotNull(), 1 << j).otherwise(0) for j, c in enumerate(items)])
-
-
-def _pack_items(weighted: DataFrame, items: Sequence[str]):
-    """Replace the item columns by one BIGINT key: a small code per feature, packed in bit fields.
-
-    The codes come from a dictionary of the distinct labels of each feature
-    (``dense_rank`` over distinct values, so its size is the label
-    vocabulary, not the row count). Returns ``None`` when the fields would
-    not fit in 63 bits.
-    """
-    spark = weighted.sparkSession
-    labels = (
-        weighted.select(F.explode(F.array(*[
-            F.struct(F.lit(j).alias("j"), F.col(c).alias("item")) for j, c in enumerate(items)
-        ])).alias("e"))
-        .select("e.j", "e.item")
-        .where(F.col("item").isNotNull())
-        .distinct()
+def holds_feature(items: Column, features: Column) -> Column:
+    """Whether an itemset has an item of any of the named features; drain-rate items always stay."""
+    return F.exists(
+        items, lambda i: ~i.startswith(TARGET_PREFIX) & F.coalesce(F.array_contains(features, F.substring_index(i, "=", 1)), F.lit(False))
     )
-    dictionary = labels.withColumn("code", F.dense_rank().over(Window.partitionBy("j").orderBy("item")).cast("long"))
-    dictionary = dictionary.persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = {r["j"]: r["m"] for r in dictionary.groupBy("j").agg(F.max("code").alias("m")).collect()}
-    bits = [max(1, int(sizes.get(j, 0)).bit_length()) for j in range(len(items))]
-    if sum(bits) > 63:
-        dictionary.unpersist()
-        return None
-    offsets = [sum(bits[:j]) for j in range(len(items))]
-    coded = weighted
-    for j, c in enumerate(items):
-        d = dictionary.where(F.col("j") == j).select(F.col("item").alias(c), F.col("code").alias(f"_code{j}"))
-        coded = coded.join(d, c, "left")
-    key = reduce(lambda a, b: a + b, [
-        F.shiftleft(F.coalesce(F.col(f"_code{j}"), F.lit(0).cast("long")), offsets[j]) for j in range(len(items))
-    ])
-    coded = coded.select(*[c for c in weighted.columns if c not in items and c != "w"], "w",
-                         _presence(items).alias("_present"), key.alias("_key"))
-    return coded, dictionary, bits, offsets, list(items), spark
-
-
-def _packed_subsets(coded: DataFrame, dictionary: DataFrame, bits, offsets, items, spark, keys) -> DataFrame:
-    """Itemset counts from packed keys: every feature mask inside a basket's presence mask keeps those bit fields."""
-    k = len(items)
-    field = [((1 << bits[j]) - 1) << offsets[j] for j in range(k)]
-    keep = reduce(lambda a, b: a + b, [
-        F.when(F.col("_mask").bitwiseAND(1 << j) != 0, F.lit(field[j]).cast("long")).otherwise(F.lit(0).cast("long"))
-        for j in range(k)
-    ])
-    subsets = (
-        coded.select(*keys, "w", "_present", "_key", F.explode(F.sequence(F.lit(1), F.lit((1 << k) - 1))).alias("_mask"))
-        .where(F.col("_mask").bitwiseAND(F.col("_present")) == F.col("_mask"))
-        .select(*keys, "w", F.col("_key").bitwiseAND(keep).alias("_sub"))
-    )
-    freq = subsets.groupBy(*keys, "_sub").agg(F.sum("w").alias("freq"))
-
-    def decode(frequent: DataFrame) -> DataFrame:
-        decoded = frequent
-        for j in range(k):
-            d = dictionary.where(F.col("j") == j).select(F.col("code").alias(f"_c{j}"), F.col("item").alias(f"_i{j}"))
-            code = F.shiftright(F.col("_sub"), offsets[j]).bitwiseAND((1 << bits[j]) - 1)
-            decoded = decoded.withColumn(f"_c{j}", code).join(d, f"_c{j}", "left")
-        items_col = F.array_sort(F.array_compact(F.array(*[F.col(f"_i{j}") for j in range(k)])))
-        return decoded.select(*keys, items_col.alias("items"), "freq", "n")
-
-    return freq, decode
-
-
-def _string_subsets(weighted: DataFrame, keys, items) -> DataFrame:
-    """Itemset counts keeping the item columns themselves (used when codes do not fit in 63 bits)."""
-    k = len(items)
-    subsets = (
-        weighted.withColumn("_present", _presence(items))
-        .select(*keys, *items, "w", "_present", F.explode(F.sequence(F.lit(1), F.lit((1 << k) - 1))).alias("_mask"))
-        .where(F.col("_mask").bitwiseAND(F.col("_present")) == F.col("_mask"))
-        .select(*keys, "w", *[F.when(F.col("_mask").bitwiseAND(1 << j) != 0, F.col(c)).alias(c) for j, c in enumerate(items)])
-    )
-    freq = subsets.groupBy(*keys, *items).agg(F.sum("w").alias("freq"))
-
-    def decode(frequent: DataFrame) -> DataFrame:
-        items_col = F.array_sort(F.array_compact(F.array(*[F.col(c) for c in items])))
-        return frequent.select(*keys, items_col.alias("items"), "freq", "n")
-
-    return freq, decode
 
 
 def association_rules(

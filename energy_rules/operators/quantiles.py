@@ -234,8 +234,3 @@ def population_sizes(df: DataFrame, features: Sequence[Feature] = DEFAULT_FEATUR
 def cuts_as_map(cuts: DataFrame) -> dict[str, list[float]]:
     """Collect a single group's cuts (a handful of doubles per feature) to the driver."""
     return {r["feature"]: list(r["cuts"]) for r in cuts.collect()}
-
-
-def exact_rank_positions(n: int, buckets: int) -> list[int]:
-    """The 1-based ranks of the cut values for a population of ``n`` values."""
-    return [math.ceil(p * n) for p in _positions(buckets)]

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from energy_rules.schemas import SAMPLE_PAIRS
+
 ANDROID_ID_MAX_LENGTH = 16
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -93,3 +95,13 @@ def pair_consecutive(samples: DataFrame, carried: list[str], bucket_seconds: int
         .where(F.col("prev").isNotNull())
         .drop("_prev", "_carry", "_bucket", "_is_last")
     )
+
+
+def samples_to_pairs(samples: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Raw samples as pairs ``(uuid, prev, curr)`` of a device's consecutive samples; Android devices only, re-uploads once."""
+    fields = SAMPLE_PAIRS["prev"].dataType.fieldNames()
+    carried = [f for f in fields if f not in ("sample_id", "time")]
+    paired = pair_consecutive(android_only(samples).select("uuid", *fields), carried, bucket_seconds)
+    return paired.select(
+        "uuid", F.struct(*[F.col("prev")[f].alias(f) for f in fields]).alias("prev"), F.struct(*fields).alias("curr")
+    )

@@ -7,15 +7,12 @@ partition overwrite). The merged rows are checkpointed before the write, so
 the folders being replaced are never read while they are overwritten.
 Applying the same merge twice leaves the table unchanged.
 
-A day folder is replaced by the rows that remain in it. A merge that
-removes every row of a day cannot express an empty folder and leaves that
-day's old rows in place; see the project notes.
+A day folder is replaced by the rows that remain in it; a day that keeps none
+is overwritten with an empty table.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +21,12 @@ from energy_rules.schemas import RATES_BY_DAY
 from energy_rules.sources.sinks import merge_partitions_by_day, write_partitioned_by_day
 
 
-def table_exists(path: str) -> bool:
-    return os.path.isdir(path) and any(not n.startswith((".", "_")) or n == "_SUCCESS" for n in os.listdir(path))
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path``, on whatever file system it names."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    return files.exists(folder) and len(files.listStatus(folder)) > 0
 
 
 def read_rates_table(spark: SparkSession, path: str) -> DataFrame:
@@ -37,8 +38,8 @@ def merge_rates(spark: SparkSession, path: str, new: DataFrame, deleted: DataFra
 
     ``deleted`` is an optional one-column ``sample_id`` table of keys to remove.
     """
-    new = new.select(*RATES_BY_DAY.fieldNames())
-    if not table_exists(path):
+    new = materialize(new.select(*RATES_BY_DAY.fieldNames()))
+    if not table_exists(spark, path):
         write_partitioned_by_day(new, path)
         return
     ensure_checkpoint_dir(spark)
@@ -47,7 +48,7 @@ def merge_rates(spark: SparkSession, path: str, new: DataFrame, deleted: DataFra
     if deleted is not None:
         keys = keys.unionByName(deleted.select("sample_id"))
     keys = keys.distinct()
-    touched_days = (
+    touched_days = materialize(
         existing.join(keys, "sample_id", "left_semi").select("day")
         .unionByName(new.select("day"))
         .distinct()
@@ -55,3 +56,6 @@ def merge_rates(spark: SparkSession, path: str, new: DataFrame, deleted: DataFra
     kept = existing.join(touched_days, "day", "left_semi").join(keys, "sample_id", "left_anti")
     merged = materialize(kept.select(*RATES_BY_DAY.fieldNames()).unionByName(new))
     merge_partitions_by_day(merged, path)
+    emptied = touched_days.join(merged.select("day").distinct(), "day", "left_anti").collect()  # one row per day
+    for row in emptied:
+        merged.drop("day").limit(0).write.mode("overwrite").parquet(f"{path}/day={row['day']}")

@@ -63,11 +63,13 @@ def quantile_cuts_job(spark: SparkSession, tables_dir: str, app: str = DEFAULT_A
 
 def approx_quantile_cuts_job(spark: SparkSession, tables_dir: str, app: str = DEFAULT_APP,
                              relative_error: float = 1.0 / DEFAULT_ACCURACY) -> DataFrame:
-    """Cuts within ``relative_error * n`` ranks of the exact ones (exact when the error is 0)."""
+    """Cuts within ``relative_error * n`` ranks of the exact ones.
+
+    A sketch alone can miss that bound by a rank, so it only narrows the
+    search and the exact values are returned; the error sets its size.
+    """
     feats = app_features(_rates(spark, tables_dir), app)
-    if relative_error <= 0:
-        return fit_cuts(feats, exact=True)
-    return fit_cuts(feats, exact=False, accuracy=max(1, int(round(1.0 / relative_error))))
+    return fit_cuts(feats, accuracy=max(1, int(round(1.0 / relative_error))) if relative_error > 0 else DEFAULT_ACCURACY)
 
 
 def fit_all_cuts_job(spark: SparkSession, tables_dir: str, buckets: int = 4,
@@ -85,7 +87,7 @@ def fit_all_cuts_job(spark: SparkSession, tables_dir: str, buckets: int = 4,
     for f in DEFAULT_FEATURES:
         if isinstance(f, NumericFeature):
             feats.append(replace(f, buckets=buckets) if f.fits_cuts else f)
-    cuts = fit_cuts(to_features(_rates(spark, tables_dir)), feats, exact=False,
+    cuts = fit_cuts(to_features(_rates(spark, tables_dir)), feats,
                     accuracy=max(1, int(round(1.0 / relative_error))))
     empty = spark.createDataFrame([(f.prefix, []) for f in feats if not f.fits_cuts], "feature string, cuts array<double>")
     return cuts.unionByName(empty)
@@ -180,14 +182,13 @@ REPORT_KEYS = ("applicationName", "minSupport", "minConfidence", "FPGrowthRunTim
 
 def rule_report(rates: DataFrame, app: str, min_support: float = DEFAULT_MIN_SUPPORT,
                 min_confidence: float = DEFAULT_MIN_CONFIDENCE, excluded: Sequence[str] = (),
-                exact: bool = False, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """The mining route's one-row report: parameters, timings, bins and ordered pruned rules.
 
-    Cuts come from the quantile sketch (within ``n / accuracy`` ranks) unless
-    ``exact``; everything after the cuts is exact given the reported cuts.
+    Cuts are exact; ``accuracy`` sets the size of the sketch that narrows the search for them.
     """
     m = mine_app(rates, app, min_support=min_support, min_confidence=min_confidence, excluded=excluded,
-                 exact=exact, accuracy=accuracy)
+                 exact=True, accuracy=accuracy)
     listed, exec_ms = report_rules(m.ranked())
     release(m)
     return listed.select(

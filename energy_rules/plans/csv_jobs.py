@@ -49,7 +49,7 @@ def mine_csv_report(lines: DataFrame, file_name: str, min_support: float = DEFAU
     bad = quarantine_feature_lines(of_file).orderBy("line_no").limit(1).collect()
     if bad:
         raise MalformedLineError(f"{file_name}: line {bad[0]['line_no']} does not parse: {bad[0]['line']!r}")
-    m = mine_features(_file_rows(lines, file_name), min_support, min_confidence, excluded, exact=False, num_partitions=10)
+    m = mine_features(_file_rows(lines, file_name), min_support, min_confidence, excluded, exact=True, num_partitions=10)
     listed, exec_ms = report_rules(m.ranked(prune=False))
     release(m)
     return listed.select(

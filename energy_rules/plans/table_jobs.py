@@ -14,9 +14,9 @@ from energy_rules.config import job_dir, materialize
 from energy_rules.operators import rates as rate_ops
 from energy_rules.operators.feature_lines import parse_feature_lines, quarantine_feature_lines
 from energy_rules.operators.requests import resolve_mining_requests
-from energy_rules.operators.samples import load_device_samples
+from energy_rules.operators.samples import load_device_samples, samples_to_pairs
 from energy_rules.operators.usage import app_counts, app_stats, counts_json_object, stats_tsv_lines
-from energy_rules.schemas import RATES_BY_DAY
+from energy_rules.schemas import RATES_BY_DAY, SAMPLE_PAIRS
 from energy_rules.sources import read_named_table
 from energy_rules.sources.sinks import (
     with_day,
@@ -68,6 +68,13 @@ def pairs_to_rates_job(spark: SparkSession, tables_dir: str, output: str | None
     return _write_rates(spark, rates, path)
 
 
+def samples_to_pairs_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Pairs of consecutive samples of each Android device, stored for later rate computations."""
+    path = _out(spark, "samples_to_pairs", tables_dir, output=output)
+    samples_to_pairs(read_named_table(spark, tables_dir, "device_samples")).write.mode("overwrite").parquet(path)
+    return spark.read.schema(SAMPLE_PAIRS).parquet(path)
+
+
 def samples_to_rates_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Rates straight from raw samples and registrations, stored by day."""
     path = _out(spark, "samples_to_rates", tables_dir, output=output)

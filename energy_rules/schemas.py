@@ -116,22 +116,6 @@ FLAT_SAMPLES = T.StructType([
     _f("wifi_speed", _I),
 ])
 
-FEATURE_ROWS = T.StructType([
-    _f("file_name", _S),
-    _f("line_no", _L),
-    _f("rate", _D),
-    _f("cpu", _D),
-    _f("distance", _D),
-    _f("temp", _D),
-    _f("voltage", _D),
-    _f("screen", _D),
-    _f("mobile_network", _S),
-    _f("network", _S),
-    _f("wifi_strength", _D),
-    _f("wifi_speed", _D),
-])
-
-# Stored tables by their file name in a tables folder.
 TABLES = {
     "device_samples": DEVICE_SAMPLES,
     "sample_pairs": SAMPLE_PAIRS,

@@ -4,6 +4,7 @@ failure replaces partial output instead of adding to it."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from energy_rules.functions.timecols import utc_day
 
@@ -16,10 +17,11 @@ def with_day(rates: DataFrame) -> DataFrame:
 def write_partitioned_by_day(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store rates as parquet with one folder per UTC ``day``.
 
-    Rows are clustered by day before the write so each task writes few files.
+    Rows are clustered by day before the write, so each task writes few files;
+    adaptive execution splits a day that is too large for one task.
     """
     (
-        df.repartition("day")
+        df.hint("rebalance", F.col("day"))
         .write.mode(mode)
         .partitionBy("day")
         .parquet(path)
@@ -29,7 +31,7 @@ def write_partitioned_by_day(df: DataFrame, path: str, mode: str = "overwrite")
 def merge_partitions_by_day(df: DataFrame, path: str) -> None:
     """Replace only the day folders present in ``df`` (dynamic partition overwrite)."""
     (
-        df.repartition("day")
+        df.hint("rebalance", F.col("day"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

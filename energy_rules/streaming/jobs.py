@@ -66,7 +66,7 @@ def _slice_rates(spark: SparkSession, batch: DataFrame, samples_path: str, regis
     """
     key = F.struct("time", "sample_id")
     span = batch.groupBy("uuid").agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-    if table_exists(samples_path):
+    if table_exists(spark, samples_path):
         stored = spark.read.schema(FLAT_SAMPLES).parquet(samples_path).join(span.select("uuid"), "uuid", "left_semi")
         bounds = (
             stored.join(span, "uuid")
@@ -111,7 +111,7 @@ def samples_to_rates_stream(spark: SparkSession, source: str, registrations: Dat
 
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = android_only(batch).dropDuplicates(["sample_id"])
-        if table_exists(samples_path):
+        if table_exists(spark, samples_path):
             stored_ids = spark.read.schema(FLAT_SAMPLES).parquet(samples_path).select("sample_id")
             fresh = fresh.join(stored_ids, "sample_id", "left_anti")
         fresh = materialize(fresh.select(*FLAT_SAMPLES.fieldNames()))

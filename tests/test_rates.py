@@ -1,5 +1,8 @@
 """Pairing, rates and the registration as-of join on small made-up devices."""
 
+from conftest import data_dir, rows_of
+from pyspark.sql import functions as F
+
 from energy_rules.operators.rates import (
     attach_as_of,
     flat_samples_to_pairs,
@@ -7,9 +10,12 @@ from energy_rules.operators.rates import (
     rates_from_flat_pairs,
     recent_rates,
     registration_intervals,
+    samples_to_rates,
 )
-from energy_rules.operators.samples import android_only
-from energy_rules.schemas import FLAT_SAMPLES, REGISTRATIONS
+from energy_rules.operators.samples import android_only, samples_to_pairs
+from energy_rules.operators.upsert import merge_rates, read_rates_table
+from energy_rules.schemas import FLAT_SAMPLES, RATES_BY_DAY, REGISTRATIONS
+from energy_rules.sources import read_named_table
 
 # Made-up device ids and readings.
 A = "aaaaaaaaaaaaaaaa"
@@ -105,3 +111,33 @@ def test_recent_filter_edges(spark):
     df = spark.createDataFrame(rows, "sample_id long, time long, rate double")
     kept = {r["sample_id"] for r in recent_rates(df, "2016-06-22").collect()}
     assert kept == {2, 6}
+
+
+def _stored(spark, folder, ids, day="2016-07-01"):
+    rows = spark.createDataFrame([(i,) for i in ids], "sample_id long")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in RATES_BY_DAY.fields if f.name not in ("sample_id", "day")]
+    return rows.select("sample_id", *missing, F.lit(day).cast("date").alias("day")).select(*RATES_BY_DAY.fieldNames())
+
+
+def test_merging_twice_into_a_uri_keeps_stored_rows(spark, tmp_path):
+    path = f"file://{tmp_path}/rates"
+    merge_rates(spark, path, _stored(spark, path, [1, 2]))
+    merge_rates(spark, path, _stored(spark, path, [2, 3]))
+    assert sorted(r[0] for r in read_rates_table(spark, path).select("sample_id").collect()) == [1, 2, 3]
+
+
+def test_deleting_the_only_row_of_a_day_empties_it(spark, tmp_path):
+    path = f"file://{tmp_path}/rates"
+    merge_rates(spark, path, _stored(spark, path, [1]).unionByName(_stored(spark, path, [2], "2016-07-02")))
+    merge_rates(spark, path, _stored(spark, path, []), spark.createDataFrame([(1,)], "sample_id long"))
+    assert [r[0] for r in read_rates_table(spark, path).select("sample_id").collect()] == [2]
+
+
+def test_stored_pairs_give_the_rates_of_their_samples(spark):
+    folder = data_dir("sf0.001")
+    samples = read_named_table(spark, folder, "device_samples")
+    registrations = read_named_table(spark, folder, "registrations")
+    by_pairs = pairs_to_rates(samples_to_pairs(samples), registrations)
+    straight = samples_to_rates(samples, registrations)
+    assert rows_of(by_pairs.collect()) == rows_of(straight.select(*by_pairs.columns).collect())
+    assert by_pairs.count() > 0
