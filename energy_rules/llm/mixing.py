@@ -154,9 +154,9 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_co
         return df.withColumn("_nth", F.row_number().over(Window.partitionBy("doc_id").orderBy(size, "source")))
 
     taken = numbered(mix(docs, weights, most_copies, seed), F.col("size")).select(
-        F.col("doc_id").alias("_id"), F.col("_nth").alias("_n"), "copies")
+        F.col("doc_id").alias("_id"), F.col("_nth").alias("_n"), F.col("copies").alias("_copies"))
     rows = numbered(docs, F.regexp_count(text_of(), F.lit(WORD)))
-    joined = rows.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_nth") == F.col("_n"))).where("copies > 0")
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
+    joined = rows.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_nth") == F.col("_n"))).where("_copies > 0")
+    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(
         *[c for c in docs.columns if c != "copy"], "copy"
     )

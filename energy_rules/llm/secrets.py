@@ -109,7 +109,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by its kind in brackets; texts without one are unchanged."""
-    found = find_secrets(docs.select("*", F.col("text").alias("_masked"))).withColumn(
-        "_masked", F.when(F.size("spans") > 0, sp.masked(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    )
-    return found.select(*[F.col("_masked").alias("text") if c == "text" else F.col(c) for c in docs.columns])
+    # The row travels as one value, so that its own columns can't clash with those of the spans.
+    found = find_secrets(docs.select("text", F.struct(*docs.columns).alias("_row")))
+    text = F.when(F.size("spans") > 0, sp.masked(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    return found.select(*[text.alias("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
