@@ -29,6 +29,8 @@ from energy_rules.llm.common import WORD, lower_ascii, store, text_of, with_rank
 K = 5
 SKETCH = 64
 ROWS_IN_BLOCK = 500
+#: First rows of blocks are sent to every task up to this number (about 32 bytes each), and joined by shuffle beyond.
+SENT_BLOCKS = 1_000_000
 
 
 def with_anchors(docs: DataFrame, text: Column, name: str) -> DataFrame:
@@ -92,7 +94,10 @@ def with_next(docs: DataFrame, *columns: str) -> DataFrame:
     visits = firsts.select("first", F.pmod(F.col("rank") - 1, F.lit(max(1, blocks))).alias("host")).join(
         firsts.select(F.col("rank").alias("host"), F.col("block").alias("visited")), "host"
     )
-    placed = known.join(visits.select(F.col("first").alias("_first"), "visited"), F.col("doc_id") == F.col("_first"), "left")
+    visits = visits.select(F.col("first").alias("_first"), "visited")
+    if blocks <= SENT_BLOCKS:
+        visits = F.broadcast(visits)
+    placed = known.join(visits, F.col("doc_id") == F.col("_first"), "left")
     spread = placed.withColumn("_at", F.explode_outer(F.array_compact(F.array(
         F.struct(block.alias("block"), F.lit(0).alias("guest")),
         F.when(F.col("visited").isNotNull(), F.struct(F.col("visited").alias("block"), F.lit(1).alias("guest"))),
