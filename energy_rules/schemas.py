@@ -118,6 +118,7 @@ FLAT_SAMPLES = T.StructType([
 
 TABLES = {
     "device_samples": DEVICE_SAMPLES,
+    "rate_samples": DEVICE_SAMPLES,
     "sample_pairs": SAMPLE_PAIRS,
     "drain_rates": DRAIN_RATES,
     "registrations": REGISTRATIONS,

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("drain_rates", "device_samples", "sample_pairs", "registrations", "feature_lines", "mining_requests")
+TABLES = ("drain_rates", "rate_samples", "device_samples", "sample_pairs", "registrations", "feature_lines", "mining_requests")
 
 
 def data_dir(name: str) -> str:
