@@ -34,6 +34,8 @@ CHUNK = 65_536
 OVERLAP = 256
 _CACHED_PIECES = 400_000
 _CACHED_LENGTH = 64
+#: Texts split into pieces together; the pieces take many times the room of the texts.
+_TEXTS_AT_ONCE = 64
 _STABLE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -129,7 +131,10 @@ def token_counts(docs: DataFrame, tokenizer_json: str, limit: int = 1024) -> Dat
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _counter(shared.value)
         for texts in batches:
-            yield pa.array(counter.count(texts.to_pylist()), pa.int64())
+            counts = []
+            for i in range(0, len(texts), _TEXTS_AT_ONCE):
+                counts += counter.count(texts.slice(i, _TEXTS_AT_ONCE).to_pylist())
+            yield pa.array(counts, pa.int64())
 
     return docs.select("doc_id", F.octet_length(text_of()).cast("bigint").alias("n_bytes"), count(text_of()).alias("n_tokens")).select(
         "*", (F.col("n_tokens") > limit).alias("over_limit")
