@@ -7,8 +7,8 @@ Base kinds (leftmost, non-overlapping per kind; proposals that fail are dropped)
 * ``card``: 12 to 19 digits that pass the Luhn check;
 * ``phone``: an international number of 9 to 15 digits.
 
-Added kinds: ``iban``, bank account numbers confirmed by their mod-97
-checksum, and ``ssn``, social security numbers in their usual form, which have
+Added kinds: ``iban``, bank account numbers as long as their country code
+prescribes and confirmed by their mod-97 checksum, and ``ssn``, social security numbers in their usual form, which have
 no checksum and need a supporting word nearby.
 
 Every span has a score: what its form is worth, raised when one of its kind's
@@ -39,9 +39,23 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])"
+IBAN_START = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=(?:\x20?[A-Z0-9]){11})"
 SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
+#: Length of an account number by country code.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+# Other codes have no prescribed length: theirs reach to the last word end within 34 characters.
+IBAN = "^(?:{}|[A-Z]{{2}}(?<!{})[0-9]{{2}}{}{{11,30}})(?![A-Za-z0-9])".format(
+    "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_LENGTHS.items()),
+    "|".join(IBAN_LENGTHS.values()).replace(" ", "|"), r"(?:\x20?[A-Z0-9])",
+)
+
 #: Worth of a form by itself, and the words that support it.
 CONTEXT = {
     "email": (0.9, "mail|contact|write"),
@@ -77,6 +91,16 @@ def _mod_97(value: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(moved, F.lit("."), F.lit(0)), F.lit(0), add) == 1
 
 
+def _account_numbers(text: Column) -> Column:
+    """Spans of account numbers. Each start is tried by itself, so what follows a number or a failed start hides none."""
+    def whole(start: Column) -> Column:
+        value = F.regexp_extract(F.substring(text, start["start"] + 1, F.lit(68)), IBAN, 0)
+        return F.struct(start["kind"].alias("kind"), start["start"].alias("start"), (start["start"] + F.length(value)).alias("end"), value.alias("value"))
+
+    starts = sp.located(text, IBAN_START, "iban", lambda v: F.lit(True))
+    return F.filter(F.transform(starts, whole), lambda s: (s["value"] != "") & _mod_97(s["value"]))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with ``base`` and ``spans`` (arrays of kind, start, end, value in text order) and ``scores``.
 
@@ -101,6 +125,6 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ]
     extra = [
         F.filter(found, lambda s: supported(s) >= LEAST_SCORE)
-        for found in (sp.located(text, IBAN, "iban", _mod_97), sp.located(text, SSN, "ssn", lambda v: F.lit(True)))
+        for found in (_account_numbers(text), sp.located(text, SSN, "ssn", lambda v: F.lit(True)))
     ]
     return sp.with_spans(docs, base, extra, KINDS).withColumn("scores", F.transform("spans", supported))
