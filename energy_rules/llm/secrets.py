@@ -13,8 +13,9 @@ along each; the counts of its characters are updated by the one that enters and
 the one that leaves, and give its Shannon entropy at every step. The candidate
 is reported when the highest entropy reaches the limit of its character class
 (hexadecimal digits, or mixed letters and digits). The allow-list suppresses
-candidates without digits or of digits only, paths and addresses, UUIDs, and
-values that name themselves examples.
+candidates without digits or of digits only, UUIDs, values that name themselves
+examples, and paths. Slashes are base64 characters too, so a candidate counts as
+a path only if all its pieces look like words, numbers or short hexadecimal ids.
 
 Every step is a built-in function of one row: no shuffle, no Python.
 
@@ -42,7 +43,12 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{32,}+"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 ALLOWED = (
-    r"^[^0-9]*$|^[0-9+/_=-]*$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i)example|sample|placeholder|x{6}|^/|/.*/.*/"
+    r"^[^0-9]*$|^[0-9+/_=-]*$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i)example|sample|placeholder|x{6}"
+)
+PATH = r"^/|/.*/.*/"
+#: A piece of a path: a word or joined capitalised words with digits around, a short hexadecimal id, or up to four characters.
+PATH_PIECE = (
+    r"^(?:[0-9]*+(?:[A-Z]++|[A-Z]{0,5}[a-z]*+(?:[A-Z][a-z]{2,}+){0,8})[0-9]*+|[0-9a-f]{1,19}|[0-9A-F]{1,19}|.{0,4})$"
 )
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
@@ -83,9 +89,13 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     return F.aggregate(moves, start, step, lambda s: s["best"])
 
 
+def _is_path(value: Column) -> Column:
+    return value.rlike(PATH) & F.forall(F.split(value, "[/+_=-]"), lambda piece: piece.rlike(PATH_PIECE))
+
+
 def _looks_random(value: Column) -> Column:
     limit = F.when(value.rlike("^[0-9a-fA-F]+$"), HEX_LIMIT).otherwise(MIXED_LIMIT)
-    return F.when(value.rlike(ALLOWED), False).otherwise(highest_entropy(value) >= limit)
+    return F.when(value.rlike(ALLOWED) | _is_path(value), False).otherwise(highest_entropy(value) >= limit)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
