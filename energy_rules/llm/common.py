@@ -14,6 +14,7 @@ from energy_rules.config import checkpoint_root
 #: What separates words: the ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
+ROW_ID = "_row_id"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,6 +64,11 @@ def _delete(spark: SparkSession, path: str) -> None:
     target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def with_row_id(df: DataFrame) -> DataFrame:
+    """``df`` with :data:`ROW_ID`, an integer of each row's own, stored so that every later read gives the same."""
+    return store(df.withColumn(ROW_ID, F.monotonically_increasing_id()))
+
+
 def with_rank(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> DataFrame:
     """``df`` with ``rank``, each row's place (from 0) in the order, found by a range-partitioned sort.
 

@@ -16,7 +16,7 @@ def _smallest_neighbour(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that has a link; a component is named by its smallest node.
 
-    ``links`` has two columns of integers, in any order, repeats and links of
+    ``links`` has two columns of one sortable type, in any order, repeats and links of
     a node to itself allowed. Each pass ties larger neighbours, then smaller
     ones, to the smallest node in sight, until every component is a star.
     The number of passes grows with the logarithm of a component's size, and

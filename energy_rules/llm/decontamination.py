@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from energy_rules.llm.common import WORD, lower_ascii, store, text_of
+from energy_rules.llm.common import ROW_ID, WORD, lower_ascii, store, text_of, with_row_id
 
 SHINGLE = 5
 LEAST_SIMILARITY = 0.8
@@ -113,6 +113,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_similarity: float =
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaks = store(find_leaks(docs, benchmark, least_similarity).select("doc_id").distinct())
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows that hold a benchmark item, whether or not they have a ``doc_id``."""
+    rows = with_row_id(docs)
+    found = find_leaks(rows.select(F.col(ROW_ID).alias("doc_id"), "text"), benchmark, least_similarity)
+    leaks = store(found.select(F.col("doc_id").alias(ROW_ID)).distinct())
+    return rows.join(leaks, ROW_ID, "left_anti").select(*docs.columns)

@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from energy_rules.llm.common import store, text_bytes
+from energy_rules.llm.common import ROW_ID, store, text_bytes, with_row_id
 from energy_rules.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -122,7 +122,13 @@ def near_duplicate_groups(docs: DataFrame, words_in_shingle: int = SHINGLE_WORDS
 def without_near_duplicates(
     docs: DataFrame, words_in_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest ``doc_id``."""
-    groups = near_duplicate_groups(docs, words_in_shingle, max_bits)
-    others = store(groups.where("doc_id <> component_id").select("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group: the first one with the smallest ``doc_id``.
+
+    A row without a ``doc_id`` stays only if its whole group has none.
+    """
+    rows = with_row_id(docs)
+    # Rows are told apart and ordered by a key of their own, as ids may be missing or repeated.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_ID)
+    groups = near_duplicate_groups(rows.select(key.alias("doc_id"), "text"), words_in_shingle, max_bits)
+    others = store(groups.where(F.col(f"doc_id.{ROW_ID}") != F.col(f"component_id.{ROW_ID}")).select(f"doc_id.{ROW_ID}"))
+    return rows.join(others, ROW_ID, "left_anti").select(*docs.columns)
