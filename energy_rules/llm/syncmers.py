@@ -13,8 +13,8 @@ of both together, an estimate of the Jaccard similarity of all anchors.
 
 Every step is a built-in function: no Python.
 
-Defined cases: a text of fewer than ``K`` words has one anchor, the whole of it;
-a NULL, empty or blank text has none and an empty fingerprint, which is like
+Defined cases: a text of fewer than ``K`` words, or without a chosen run, has one
+anchor, the whole of it; a NULL, empty or blank text has none and an empty fingerprint, which is like
 (1.0) another empty one only; repeated rows have equal fingerprints; other
 columns are ignored.
 """
@@ -46,11 +46,12 @@ def with_anchors(docs: DataFrame, text: Column, name: str) -> DataFrame:
     hashed = docs.withColumn(
         "_words", F.transform(F.regexp_extract_all(lower_ascii(text), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
     ).withColumn("_inner", F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))))
-    short = F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(words).bitwiseAND(F.lit(0xFFFFFFFF)).alias("hash")))
-    return hashed.withColumn(
-        name,
-        F.when(F.size(words) >= K, F.array_compact(F.transform(F.sequence(F.lit(0), F.size(words) - K), chosen)))
-        .otherwise(F.slice(short, 1, F.when(F.size(words) > 0, 1).otherwise(0))),
+    whole = F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(words).bitwiseAND(F.lit(0xFFFFFFFF)).alias("hash")))
+    found = hashed.withColumn(
+        name, F.when(F.size(words) >= K, F.array_compact(F.transform(F.sequence(F.lit(0), F.size(words) - K), chosen)))
+    )
+    return found.withColumn(
+        name, F.when(F.size(name) > 0, F.col(name)).otherwise(F.slice(whole, 1, F.when(F.size(words) > 0, 1).otherwise(0)))
     ).drop("_words", "_inner")
 
 
