@@ -7,16 +7,17 @@ place. Whether a run is chosen depends on its own words only, so an edit changes
 the anchors around it and no others, and equal passages give equal anchors
 wherever they stand.
 
-A fingerprint holds the :data:`SKETCH` smallest distinct anchor hashes. The
-likeness of two fingerprints is the share of common hashes among the smallest
-of both together, an estimate of the Jaccard similarity of all anchors.
+A fingerprint is a digest of all anchors of a text, in text order. The likeness
+of two texts is the Jaccard similarity of all their anchors. Passages that texts
+share are found by :func:`shared_passages`, which joins the anchors of many texts
+by hash and lines them up by the distance between their positions.
 
 Every step is a built-in function: no Python.
 
 Defined cases: a text of fewer than ``K`` words, or without a chosen run, has one
-anchor, the whole of it; a NULL, empty or blank text has none and an empty fingerprint, which is like
-(1.0) another empty one only; repeated rows have equal fingerprints; other
-columns are ignored.
+anchor, the whole of it; a NULL, empty or blank text has none and an empty
+fingerprint, which is like (1.0) another empty one only; repeated rows have equal
+fingerprints; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from pyspark.sql import functions as F
 from energy_rules.llm.common import WORD, lower_ascii, store, text_of, with_rank
 
 K = 5
-SKETCH = 64
 ROWS_IN_BLOCK = 500
 #: First rows of blocks are sent to every task up to this number (about 32 bytes each), and joined by shuffle beyond.
 SENT_BLOCKS = 1_000_000
@@ -40,13 +40,13 @@ def with_anchors(docs: DataFrame, text: Column, name: str) -> DataFrame:
     def chosen(i: Column) -> Column:
         ends = (F.get(inner, i), F.get(inner, i + K - 2))
         smallest = F.least(*[F.get(inner, i + j) for j in range(K - 1)])
-        anchor = F.xxhash64(*[F.get(words, i + j) for j in range(K)]).bitwiseAND(F.lit(0xFFFFFFFF))
+        anchor = F.xxhash64(*[F.get(words, i + j) for j in range(K)])
         return F.when((smallest == ends[0]) | (smallest == ends[1]), F.struct(i.alias("position"), anchor.alias("hash")))
 
     hashed = docs.withColumn(
         "_words", F.transform(F.regexp_extract_all(lower_ascii(text), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
     ).withColumn("_inner", F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))))
-    whole = F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(words).bitwiseAND(F.lit(0xFFFFFFFF)).alias("hash")))
+    whole = F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(words).alias("hash")))
     found = hashed.withColumn(
         name, F.when(F.size(words) >= K, F.array_compact(F.transform(F.sequence(F.lit(0), F.size(words) - K), chosen)))
     )
@@ -55,27 +55,57 @@ def with_anchors(docs: DataFrame, text: Column, name: str) -> DataFrame:
     ).drop("_words", "_inner")
 
 
-def sketch(anchors: Column) -> Column:
-    """The smallest distinct anchor hashes, ascending."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(anchors, lambda a: a["hash"]))), 1, SKETCH)
+def hashes(anchors: Column) -> Column:
+    """The hashes of anchors, in text order."""
+    return F.transform(anchors, lambda a: a["hash"])
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Similarity of two sketches from 0 to 1."""
-    both = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    common = F.size(F.array_intersect(both, F.array_intersect(a, b)))
-    return F.when(F.size(both) == 0, 1.0).otherwise(common / F.size(both))
+    """Jaccard similarity, from 0 to 1, of two arrays of anchor hashes."""
+    both = F.size(F.array_union(a, b))
+    return F.when(both == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / both)
 
 
 def as_text(values: Column) -> Column:
-    """A sketch as a string, eight hexadecimal digits for each hash."""
-    return F.array_join(F.transform(values, lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), "")
+    """A digest of all anchor hashes of a text; empty without any."""
+    return F.when(F.size(values) > 0, F.sha2(F.array_join(values.cast("array<string>"), " "), 256)).otherwise("")
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
     """``(doc_id, fingerprint)`` for each row of ``docs``."""
     found = with_anchors(docs.select("doc_id", text_of().alias("text")), F.col("text"), "anchors")
-    return found.select("doc_id", as_text(sketch(F.col("anchors"))).alias("fingerprint"))
+    return found.select("doc_id", as_text(hashes(F.col("anchors"))).alias("fingerprint"))
+
+
+def anchor_table(docs: DataFrame) -> DataFrame:
+    """``(row, doc_id, position, hash)``: every anchor of every row of ``docs``, stored."""
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_of().alias("text"))
+    # The outer form keeps Spark from testing for empty lists first, which would compute them anew for every word.
+    found = with_anchors(rows, F.col("text"), "anchors").select("row", "doc_id", F.inline_outer("anchors"))
+    return store(found.where("hash IS NOT NULL"))
+
+
+def shared_passages(anchors: DataFrame, others: DataFrame) -> DataFrame:
+    """Passages that texts of two anchor tables share.
+
+    Returns ``doc_id`` and ``other_id``, ``position`` and ``other_position``
+    (the words at which the first common anchor begins), ``words`` (from there to
+    the end of the last one) and ``anchors``, the number of common anchors. Common
+    anchors of two texts at the same distance make one row.
+    """
+    a, b = anchors.alias("a"), others.alias("b")
+    return (
+        a.join(b, F.col("a.hash") == F.col("b.hash"))
+        .groupBy("a.row", "b.row", (F.col("b.position") - F.col("a.position")).alias("offset"))
+        .agg(
+            F.first("a.doc_id").alias("doc_id"), F.first("b.doc_id").alias("other_id"), F.min("a.position").alias("position"),
+            F.max("a.position").alias("last"), F.count("*").alias("anchors"),
+        )
+        .select(
+            "doc_id", "other_id", "position", (F.col("position") + F.col("offset")).alias("other_position"),
+            (F.col("last") - F.col("position") + K).alias("words"), "anchors",
+        )
+    )
 
 
 def with_next(docs: DataFrame, *columns: str) -> DataFrame:
@@ -118,15 +148,16 @@ def edit_robustness(docs: DataFrame) -> DataFrame:
     and ``near_next``, the likeness of the fingerprint to those of the edited
     text and of the next document.
     """
-    own = with_anchors(docs.select("doc_id", text_of().alias("text")), F.col("text"), "anchors")
-    followed = with_next(own.select("doc_id", "text", sketch(F.col("anchors")).alias("own")), "text", "own")
+    followed = with_next(docs.select("doc_id", text_of().alias("text")), "text")
     n = F.length("text")
     changed = F.floor(n / 4).cast("int")
-    edited = followed.select(
-        "doc_id", n.cast("bigint").alias("n_chars"), "own", "next_own",
+    found = followed.select(
+        "doc_id", n.cast("bigint").alias("n_chars"), "text", "next_text",
         F.concat(F.substring("text", F.lit(1), n - changed), F.substring("next_text", F.lit(1), changed)).alias("edited"),
     )
-    found = with_anchors(edited, F.col("edited"), "anchors").withColumn("other", sketch(F.col("anchors")))
+    # Anchors are found after the shuffle, which then carries texts only.
+    for text, name in (("text", "own"), ("next_text", "next_own"), ("edited", "other")):
+        found = with_anchors(found, F.col(text), name).withColumn(name, hashes(F.col(name)))
     return found.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("own")).alias("fingerprint"),
         as_text(F.col("other")).alias("edited_fingerprint"), likeness(F.col("own"), F.col("other")).alias("near_edited"),
