@@ -49,14 +49,20 @@ def store(df: DataFrame) -> DataFrame:
     the tasks it ran. The folder is deleted when the Python process ends.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    path = new_folder(spark)
     df.write.option("compression", "zstd").parquet(path)
-    atexit.register(_delete, spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def new_folder(spark: SparkSession) -> str:
+    """A path of its own below the shared checkpoint folder, deleted when the Python process ends."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    atexit.register(_delete, spark, path)
+    return path
+
+
 def _delete(spark: SparkSession, path: str) -> None:
-    """Delete a folder that :func:`store` made, if Spark still runs."""
+    """Delete a folder that :func:`new_folder` named, if Spark still runs."""
     context = spark.sparkContext
     if context._jsc is None:
         return

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from energy_rules.llm import (
-    context_tree, decontamination, mixing, near_dedup, personal_data, quality, secrets, syncmers, token_counts, toxicity,
+    centroids, context_tree, decontamination, merkle, mixing, near_dedup, personal_data, quality, secrets, syncmers, token_counts,
+    token_files, toxicity,
 )
-from energy_rules.llm.common import id_remainder, read_table
+from energy_rules.llm.common import id_remainder, new_folder, read_table
 from energy_rules.llm.spans import digest_text
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -52,8 +53,37 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Token count of every document; the tokenizer's folder defaults to ``TOKENIZER_DIR``."""
-    path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return token_counts.token_counts(read_table(spark, folder, "documents"), token_counts.read_tokenizer(path))
+    return token_counts.token_counts(read_table(spark, folder, "documents"), _tokenizer(tokenizer_folder))
+
+
+def _tokenizer(folder: str | None) -> str:
+    return token_counts.read_tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def write_token_ids(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to binary files, then look every document up in them."""
+    path = new_folder(spark)
+    token_files.write_token_files(read_table(spark, folder, "documents"), _tokenizer(tokenizer_folder), path)
+    found = token_files.read_token_files(spark, path, token_files.documents_in(spark, path))
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of all whole 64-component vectors, with a hash of each cluster's centroid."""
+    found = centroids.centroid_clusters(read_table(spark, folder, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against the dataset's Merkle root, with a seventh of them altered to show that it is noticed."""
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, 1).otherwise(0)
+    leaves = read_table(spark, folder, "documents").select(
+        "doc_id", "lang", merkle.document_hash().alias("leaf"), merkle.document_hash(F.try_add(F.col("n_chars"), altered)).alias("claimed")
+    )
+    return merkle.proofs(leaves).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.lower(F.hex("siblings")), 256).alias("proof_sha256"),
+        F.col("folded").alias("folded_root"), "verified",
+    )
 
 
 def _of_kind(kind: str) -> Column:
