@@ -8,9 +8,10 @@ root stands for the whole dataset. Hashes are hexadecimal text.
 The built tree is stored as node rows. A row links a node to its ancestor
 :data:`STEP` levels up and holds the siblings met on the way, so a block of
 ``2 ** STEP`` nodes is hashed in one task and the tree of any number of rows has a
-handful of stored layers. To prove rows, a recursive query starts at every leaf
-and climbs link by link, adding siblings and folding the hash, until it
-arrives at the root.
+handful of stored layers. To prove rows, a recursive query starts with every leaf's
+own link and climbs link by link, adding siblings and folding the hash, until it
+arrives at the root. Above the leaves there is one node for 256 of them, so these
+nodes can be sent to every task and the climbing rows stay where they are.
 
 Defined cases: a NULL field is hashed as ``-``, others with their length, so no two
 different rows are hashed alike; a missing language is a language of its own and
@@ -28,23 +29,27 @@ from energy_rules.llm.common import store, with_rank
 STEP = 8
 #: Languages are sent to every task up to this number (under 100 bytes each), and joined by shuffle beyond.
 SENT_LANGUAGES = 100_000
+#: Nodes above the leaves are sent to every task up to this number (under 1 kB each), and joined by shuffle beyond.
+SENT_NODES = 100_000
 _LAYER = 1 << 48
 _TOP = 64
 
-_CLIMB = """
+_FOLDED = """aggregate(n.path, {hash}, (hash, s) -> sha2(
+        CASE WHEN s.sibling IS NULL THEN hash WHEN s.before THEN concat(lower(hex(s.sibling)), hash)
+             ELSE concat(hash, lower(hex(s.sibling))) END, 256))"""
+_MET = "aggregate(n.path, {siblings}, (met, s) -> concat(met, coalesce(s.sibling, X'')))"
+_CLIMB = f"""
 WITH RECURSIVE climb AS (
-    SELECT doc_id, leaf, claimed AS folded, rank AS node, X'' AS siblings, '' AS subroot FROM {leaves}
+    SELECT n.doc_id, unhex(n.leaf) AS leaf, unhex({_FOLDED.format(hash="n.claimed")}) AS folded, n.parent AS node,
+           {_MET.format(siblings="X''")} AS siblings, CASE WHEN n.is_subroot THEN unhex(n.reached) ELSE X'' END AS subroot
+    FROM {{leaves}} n
     UNION ALL
-    SELECT c.doc_id, c.leaf,
-           aggregate(n.path, c.folded, (hash, s) -> sha2(
-               CASE WHEN s.sibling IS NULL THEN hash WHEN s.before THEN concat(lower(hex(s.sibling)), hash)
-                    ELSE concat(hash, lower(hex(s.sibling))) END, 256)),
-           n.parent,
-           aggregate(n.path, c.siblings, (all, s) -> concat(all, coalesce(s.sibling, X''))),
-           CASE WHEN n.is_subroot THEN n.reached ELSE c.subroot END
-    FROM climb c JOIN {nodes} n ON c.node = n.node
+    SELECT c.doc_id, c.leaf, unhex({_FOLDED.format(hash="lower(hex(c.folded))")}), n.parent,
+           {_MET.format(siblings="c.siblings")}, CASE WHEN n.is_subroot THEN unhex(n.reached) ELSE c.subroot END
+    FROM climb c JOIN {{nodes}} n ON c.node = n.node
 )
-SELECT doc_id, leaf, subroot, folded, siblings FROM climb WHERE node = {root_node}
+SELECT doc_id, lower(hex(leaf)) AS leaf, lower(hex(subroot)) AS subroot, lower(hex(folded)) AS folded, siblings
+FROM climb WHERE node = {{root_node}}
 """
 
 
@@ -75,9 +80,10 @@ def _up_to(last: Column) -> Column:
 def _blocks(nodes: DataFrame, layer: int, step: int) -> DataFrame:
     """Climb up to ``step`` levels: one row per block of neighbouring ``nodes`` (tree, width, place, node, hash).
 
-    A tree of ``width`` nodes that fits into one block is climbed to its root.
+    A tree of ``width`` nodes that fits into one block is climbed to its root. Other columns stay with their node.
     """
-    run = F.array_sort(F.collect_list(F.struct("place", "node", "hash")))
+    kept = [c for c in nodes.columns if c not in ("tree", "width", "place")]
+    run = F.array_sort(F.collect_list(F.struct("place", *kept)))
     levels_up = F.when(F.col("width") > 1 << step, step).when(F.col("width") == 1, 0).otherwise(F.length(F.bin(F.col("width") - 1)))
     grouped = nodes.groupBy("tree", "width", F.shiftright("place", step).alias("block")).agg(run.alias("run")).select(
         "*", levels_up.alias("up"), F.transform("run", lambda n: n["hash"]).alias("hashes")
@@ -98,7 +104,7 @@ def _blocks(nodes: DataFrame, layer: int, step: int) -> DataFrame:
         "tree", "width", "block",
         F.get(F.element_at("levels", -1), F.lit(0)).alias("reached"),
         (F.get("run", F.lit(0))["node"] % _LAYER + (layer + 1) * _LAYER).alias("parent"),
-        F.transform("run", lambda n, i: F.struct(n["node"].alias("node"), path(i).alias("path"))).alias("members"),
+        F.transform("run", lambda n, i: F.struct(*[n[c].alias(c) for c in kept if c != "hash"], path(i).alias("path"))).alias("members"),
     )
 
 
@@ -138,24 +144,30 @@ def proofs(leaves: DataFrame, step: int = STEP) -> DataFrame:
                              F.lit("").alias("folded"), F.lit(True).alias("verified"))
     placed = ranked.join(F.broadcast(languages) if count <= SENT_LANGUAGES else languages, F.col("lang").eqNullSafe(F.col("name")))
     layers, subroots = _climbed(
-        placed.select("tree", "width", (F.col("rank") - F.col("tree")).alias("place"), F.col("rank").alias("node"), F.col("leaf").alias("hash")),
+        placed.select(
+            "tree", "width", (F.col("rank") - F.col("tree")).alias("place"), F.col("rank").alias("node"), F.col("leaf").alias("hash"),
+            "doc_id", "leaf", "claimed",
+        ),
         widest, 0, step,
     )
     top = with_rank(subroots, [F.col("tree")], "place").select(F.lit(-1).alias("tree"), F.lit(count).alias("width"), "place", "node", "hash")
     top_layers, roots = _climbed(top, count, _TOP, step)
     root = roots.first()
-    rows = None
-    for built, of_language in ((layers, True), (top_layers, False)):
-        for blocks in built:
-            links = blocks.select(
-                "parent", "reached", (F.lit(of_language) & (F.col("width") <= 1 << step)).alias("is_subroot"), F.inline("members")
-            )
-            rows = links if rows is None else rows.unionByName(links)
+
+    def links(blocks: DataFrame, of_language: bool) -> DataFrame:
+        ends = F.lit(of_language) & (F.col("width") <= 1 << step)
+        return blocks.select("parent", "reached", ends.alias("is_subroot"), F.inline("members"))
+
+    nodes = links(top_layers[0], False)
+    for blocks, of_language in [(b, True) for b in layers[1:]] + [(b, False) for b in top_layers[1:]]:
+        nodes = nodes.unionByName(links(blocks, of_language))
+    if nodes.count() <= SENT_NODES:
+        nodes = F.broadcast(nodes)
     limit = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(limit)
     spark.conf.set(limit, "-1")  # every leaf takes a row per layer
     try:
-        climbed = store(spark.sql(_CLIMB, leaves=ranked, nodes=rows, root_node=root["node"]))
+        climbed = store(spark.sql(_CLIMB, leaves=links(layers[0], True), nodes=nodes, root_node=root["node"]))
     finally:
         spark.conf.set(limit, before)
     return climbed.select(
