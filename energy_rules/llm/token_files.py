@@ -44,11 +44,12 @@ from tokenizers import Tokenizer
 from energy_rules.llm import perfect_hash
 from energy_rules.llm.common import text_of
 
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 16 << 20
 KEYS_IN_PART = 100_000
 _TEXT_AT_ONCE = 4 << 20
 _WORDS_JOINED = 256
-_CACHED_PIECES = 1_000_000
+_GROUPS = 32
+_CACHED_PIECES = 500_000
 _KEY = np.dtype([("doc_id", "<i8"), ("given", "?"), ("n", "<u4")])
 _SLOT = np.dtype([("fingerprint", "<u4"), ("shard", "<u4"), ("offset", "<u8"), ("start", "<u8"), ("n", "<u4")])
 _PLACE = "doc_id bigint, nth bigint, shard bigint, offset bigint, start bigint, n_tokens bigint"
@@ -70,11 +71,11 @@ class PieceEncoder:
         marked = pc.binary_join_element_wise("\n", texts, "")
         split = pc.split_pattern(marked, " ")
         words = pc.dictionary_encode(split.flatten())
-        distinct = words.dictionary.to_pylist()
-        pieces = pa.array(self._ids(distinct), pa.binary()).take(words.indices)
+        trimmed = pc.utf8_ltrim_whitespace(words.dictionary)
+        blank = pc.or_(pc.not_equal(trimmed, words.dictionary), pc.equal(trimmed, "")).to_numpy(zero_copy_only=False)
+        pieces = pa.array(self._ids(words.dictionary.to_numpy(zero_copy_only=False), blank), pa.binary()).take(words.indices)
         ends = split.offsets.to_numpy() - split.offsets[0].as_py()
-        unsure = np.fromiter((not w or w[0].isspace() for w in distinct), bool, len(distinct))[words.indices.to_numpy()]
-        odd = np.diff(np.concatenate([[0], np.cumsum(unsure)])[ends]) != 1
+        odd = np.diff(np.concatenate([[0], np.cumsum(blank[words.indices.to_numpy()])])[ends]) != 1
         offsets = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset:][: len(pieces) + 1][ends]
         found = pa.BinaryArray.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets.tobytes()), pieces.buffers()[2]])
         if odd.any():
@@ -85,23 +86,28 @@ class PieceEncoder:
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """The ids of each word after a space, or without one if the word is marked as the first of its text."""
+    def _ids(self, words: np.ndarray, blank: np.ndarray) -> list[bytes]:
+        """The ids of each word after a space; ``blank`` ones are the first of their text after a mark, or belong to odd texts."""
         if len(self.known) > _CACHED_PIECES:
             self.known.clear()
         known = self.known
-        new = [w for w in words if w not in known and w and not w[0].isspace()]
-        groups = [new[i : i + _WORDS_JOINED] for i in range(0, len(new), _WORDS_JOINED)]
-        encoded = self.tokenizer.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False)
-        for group, found in zip(groups, encoded):
-            ids = np.array(found.ids, self.kind)
-            starts = np.flatnonzero(self.starts[ids])
-            if len(starts) == len(group):
+        found = list(map(known.get, words))
+        for i in np.flatnonzero(blank).tolist():
+            found[i] = self._encode(words[i][1:]) if words[i][:1] == "\n" else b""
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i in range(0, len(new), _GROUPS * _WORDS_JOINED):  # encodings take many times the room of their ids
+            some = new[i : i + _GROUPS * _WORDS_JOINED]
+            groups = [some[j : j + _WORDS_JOINED] for j in range(0, len(some), _WORDS_JOINED)]
+            encoded = self.tokenizer.encode_batch_fast([" " + " ".join(words[g]) for g in groups], add_special_tokens=False)
+            for group, joined in zip(groups, encoded):
+                ids = np.array(joined.ids, self.kind)
+                starts = np.flatnonzero(self.starts[ids])
                 data, at = ids.tobytes(), (np.append(starts, len(ids)) * self.kind.itemsize).tolist()
-                known.update((w, data[a:b]) for w, a, b in zip(group, at, at[1:]))
-            else:  # an added token took a space
-                known.update((w, self._encode(" " + w)) for w in group)
-        return [known[w] if w in known else self._encode(w[1:]) if w[:1] == "\n" else b"" for w in words]
+                # Unless an added token took a space, every word starts with one.
+                whole = len(starts) == len(group)
+                for n, k in enumerate(group):
+                    found[k] = known[words[k]] = data[at[n] : at[n + 1]] if whole else self._encode(" " + words[k])
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -143,6 +149,9 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, shard_byt
             key["n"] = pc.binary_length(found).to_numpy() // width + 1
             keys.append(key.tobytes())
             ids.append(pc.binary_join(pa.ListArray.from_arrays([0, len(found)], found), bytes(width))[0].as_py())
+        # The worker lives on with the tasks that read: let it return its memory.
+        encoder.known.clear()
+        pa.default_memory_pool().release_unused()
         if keys:  # the writer ends each file with the last document's end id
             shard = TaskContext.get().partitionId()
             yield pa.RecordBatch.from_arrays(
@@ -278,13 +287,14 @@ def read_token_files(spark: SparkSession, path: str, keys: DataFrame) -> DataFra
         })
 
     def read(places: pa.Table, shard: pa.Table) -> pa.Table:
-        if len(places):
-            ids = np.frombuffer(shard.column("content")[0].as_buffer(), f"<u{width}")
-            spans = zip(places.column("offset").to_pylist(), places.column("n_tokens").to_pylist())
-            found = [ids[a : a + n].astype("<u4").tobytes() for a, n in spans]
-        else:
-            found = []
-        return places.select(["doc_id", "nth", "start", "n_tokens"]).append_column("ids", pa.array(found, pa.binary()))
+        kept = places.select(["doc_id", "nth", "start", "n_tokens"])
+        if not len(places):
+            return kept.append_column("ids", pa.array([], pa.binary()))
+        ids = np.frombuffer(shard.column("content")[0].as_buffer(), f"<u{width}")
+        lengths = places.column("n_tokens").to_numpy()
+        found = np.concatenate([ids[a : a + n] for a, n in zip(places.column("offset").to_pylist(), lengths.tolist())]).astype("<u4")
+        ends = np.concatenate([[0], np.cumsum(4 * lengths)]).astype(np.int32)
+        return kept.append_column("ids", pa.BinaryArray.from_buffers(pa.binary(), len(places), [None, pa.py_buffer(ends), pa.py_buffer(found)]))
 
     asked = keys.select("doc_id", "nth").distinct().withColumn("part", _part(F.lit(parts)))
     places = asked.groupBy("part").cogroup(index.select("part", "levels", "slots").groupBy("part")).applyInArrow(located, _PLACE)
