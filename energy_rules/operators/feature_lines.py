@@ -24,7 +24,7 @@ def _split(lines: DataFrame, separator: str) -> DataFrame:
     import re
 
     fields = F.split(trim_control(F.col("line")), re.escape(separator), -1)
-    numeric_ok = [F.coalesce(is_number_text(F.get(F.col("_f"), i)), F.lit(False)) for i in NUMERIC_FIELDS]
+    numeric_ok = [F.coalesce(is_number_text(F.get(F.col("_f"), i), hexadecimal=True), F.lit(False)) for i in NUMERIC_FIELDS]
     ok = F.size("_f") >= 10
     for c in numeric_ok:
         ok = ok & c
@@ -34,7 +34,7 @@ def _split(lines: DataFrame, separator: str) -> DataFrame:
 def parse_feature_lines(lines: DataFrame, separator: str = FIELD_SEPARATOR) -> DataFrame:
     """Typed feature rows ``(file_name, line_no, rate .. wifi_speed)`` of the lines that parse."""
     s = _split(lines, separator).where(F.col("_ok"))
-    cols = {name: parse_double(F.get(F.col("_f"), i)) for i, name in NUMERIC_FIELDS.items()}
+    cols = {name: parse_double(F.get(F.col("_f"), i), hexadecimal=True) for i, name in NUMERIC_FIELDS.items()}
     cols.update({name: F.get(F.col("_f"), i) for i, name in TEXT_FIELDS.items()})
     return s.select("file_name", "line_no", *[cols[name].alias(name) for name in ORDER])
 

@@ -171,10 +171,9 @@ def parse_feature_lines_job(spark: SparkSession, tables_dir: str, output: str |
 
 def quarantine_feature_lines_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Every exported feature line that does not parse, as stored, written as its own table."""
-    root = _out(spark, "feature_lines", tables_dir, output=output)
-    lines = read_named_table(spark, tables_dir, "feature_lines")
-    quarantine_feature_lines(lines).write.mode("overwrite").parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    path = _out(spark, "quarantine_feature_lines", tables_dir, output=output)
+    quarantine_feature_lines(read_named_table(spark, tables_dir, "feature_lines")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def resolve_mining_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:

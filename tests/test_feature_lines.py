@@ -1,7 +1,13 @@
 """Exported feature lines: what parses, what goes to quarantine, and the one-file jobs."""
 
+import math
+import random
+import struct
+
 import pytest
+from pyspark.sql import functions as F
 
+from energy_rules.functions.parsing import is_number_text, parse_double
 from energy_rules.operators.feature_lines import parse_feature_lines, quarantine_feature_lines
 from energy_rules.plans.csv_jobs import MalformedLineError, mine_csv_report
 
@@ -35,6 +41,59 @@ def test_parse_and_quarantine_split_every_line(spark):
     assert parsed[1]["screen"] == -1.0 and parsed[1]["wifi_speed"] == 72.0
 
 
+def made_up_hexadecimals():
+    """Random hexadecimal numbers: halfway cases, many digits, results around the smallest and greatest doubles."""
+    made_up = random.Random(8)
+    for exponent in (0, 3, -3, 900, 1023, 1020, -1000, -1020, -1030, -1050, -1070, -1074, -1080, -1100):
+        for _ in range(25):
+            digits = "".join(made_up.choices("0123456789abcDEF", k=made_up.randint(1, 22)))
+            point = made_up.randint(0, len(digits))
+            yield f"{made_up.choice(['', '-', '+'])}0{made_up.choice('xX')}{digits[:point]}.{digits[point:]}{made_up.choice('pP')}{exponent - 4 * point}"
+    yield from ("0x1.00000000000008p0", "0x1.000000000000080000000001p0", "0x1.00000000000018p0", "0x3p-1075", "0x1p-1075", "0x1.1p-1075",
+                "0x1.fffffffffffff8p-1023", "0x0p9", "-0x0.0p-99999", "0x1p1023", "0x1.8p3", "0X.8P1", "0x1.p3", "0x00000000000000000000001p0")
+
+
+def test_hexadecimal_numbers_are_the_nearest_double(spark):
+    texts = list(made_up_hexadecimals())
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_double(F.col("t"), hexadecimal=True).alias("v"))
+
+    def expected(text):
+        try:
+            return float.fromhex(text)
+        except OverflowError:
+            return math.copysign(math.inf, -1 if text.startswith("-") else 1)
+
+    wrong = [(r["t"], r["v"], expected(r["t"])) for r in df.collect() if struct.pack("d", r["v"]) != struct.pack("d", expected(r["t"]))]
+    assert not wrong, wrong[:5]
+
+
+@pytest.mark.parametrize("text, value", [
+    ("0x1.8p3d", 12.0), (" 0x1p1F\t", 2.0), ("0x1p99999999999999999999", math.inf), ("0x1p-99999999999999999999", 0.0), ("1e400", math.inf),
+    ("1.5f", 1.5), ("0x1.8", None), ("0x.p1", None), ("0xp1", None), ("0x1p", None), ("0x1g", None), ("1.5\u2028", None), ("1.5\u0085", None),
+    ("1.5 \u2028", None), ("0x1p1\u2028", None), ("NaNd", None), ("\u0661", None), ("1.5\n", 1.5),
+])
+def test_number_forms(spark, text, value):
+    row = spark.createDataFrame([(text,)], "t string").select(
+        parse_double(F.col("t"), hexadecimal=True).alias("v"), is_number_text(F.col("t"), hexadecimal=True).alias("ok"),
+        is_number_text(F.col("t")).alias("plain"),
+    ).first()
+    assert row["v"] == value and row["ok"] == (value is not None)
+    assert not (row["plain"] and "x" in text)
+
+
+def test_hexadecimal_and_line_separators_in_lines(spark):
+    df = lines(spark, [GOOD.replace("42", "0x1.8p3"), GOOD.replace("72", "0X.8P1"), GOOD + "\u2028", GOOD.replace("42", "42\u0085")])
+    parsed = {r["line_no"]: (r["cpu"], r["wifi_speed"]) for r in parse_feature_lines(df).collect()}
+    assert parsed == {1: (12.0, 72.0), 2: (42.0, 1.0)}
+    assert {r["line_no"] for r in quarantine_feature_lines(df).collect()} == {3, 4}
+
+
+def test_csv_report_mines_a_file_with_hexadecimal_numbers(spark):
+    made_up = random.Random(2)
+    texts = [f"{(0.001 * (i % 7)).hex()};{i % 100};0;31;3.9;-1;lte;{made_up.choice(['wifi', 'lte'])};-60;72" for i in range(80)]
+    assert mine_csv_report(lines(spark, texts), "f.csv").count() == 1
+
+
 def test_csv_report_fails_on_a_malformed_line(spark):
     with pytest.raises(MalformedLineError):
         mine_csv_report(lines(spark, [GOOD, "abc"]), "f.csv")
