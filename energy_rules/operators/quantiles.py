@@ -16,6 +16,12 @@ Exact cuts are found without gathering a population in one place:
    against the, normally empty, set of missed targets is dropped at run time
    by adaptive execution.
 
+Cuts of many groups come from value counts instead (:func:`_cuts_by_group`): every
+task counts its own values, so a group that is in most rows is reduced before
+anything is joined or moved, and the population is read once. The counted values
+are sorted by range, which spreads a large group over many tasks; each of
+them counts on from where the one before it ended.
+
 Approximate cuts are the sketch values themselves, within ``n / accuracy``
 ranks of the exact ones.
 """
@@ -29,6 +35,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from energy_rules.config import materialize
 from energy_rules.functions.features import DEFAULT_FEATURES, Feature, NumericFeature, cut_features
 
 DEFAULT_ACCURACY = 10000
@@ -94,6 +101,8 @@ def fit_cuts(
     adds the population size ``n``.
     """
     feats = cut_features(features)
+    if group_cols and exact:
+        return _cuts_by_group(df, feats, list(group_cols), with_counts)
     pop = population(df, feats, group_cols)
     keys = [*group_cols, "feature"]
     bucket_values = sorted({f.buckets for f in feats})
@@ -181,6 +190,40 @@ def fit_cuts(
     return _complete(grid, cuts, keys, stats if with_counts else None)
 
 
+def _cuts_by_group(df: DataFrame, feats: Sequence[NumericFeature], group_cols: list[str], with_counts: bool) -> DataFrame:
+    """Exact cuts of every group from counted values."""
+    keys = [*group_cols, "feature"]
+    counted = population(df, feats, group_cols).groupBy(*keys, "buckets", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    # A group without any value still needs its rows of empty cuts, so groups are counted along with the values.
+    groups = df.select(*group_cols).distinct()
+    grid = groups.select(*group_cols, F.explode(F.array(*[F.lit(f.prefix) for f in feats])).alias("feature"))
+    placed = materialize(
+        counted.repartitionByRange(*[F.col(c) for c in (*keys, "value")]).withColumn("_part", F.spark_partition_id())
+    )
+    # One row per group and partition that holds some of it.
+    pieces = placed.groupBy(*keys, "buckets", "_part").agg(F.sum("cnt").alias("_size"))
+    group = Window.partitionBy(*keys)
+    starts = pieces.select(
+        *keys, "_part", F.coalesce(F.sum("_size").over(group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
+        F.sum("_size").over(group).alias("n"),
+    )
+    buckets = sorted({f.buckets for f in feats})
+    ranks = _by_buckets(buckets, lambda b: F.array(*[F.ceil(F.lit(p) * F.col("n").cast("double")) for p in _positions(b)]))
+    so_far = Window.partitionBy(*keys, "_part").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = F.col("_start") + F.sum("cnt").over(so_far)
+    names = {c: f"{c}_of_start" for c in (*keys, "_part")}
+    hits = (
+        placed.join(starts.withColumnsRenamed(names), [F.col(c).eqNullSafe(F.col(name)) for c, name in names.items()]).drop(*names.values())
+        .withColumn("_reached", reached)
+        .withColumn("_ranks", F.filter(ranks, lambda r: (r <= F.col("_reached")) & (r > F.col("_reached") - F.col("cnt"))))
+        .where(F.size("_ranks") > 0)
+    )
+    cuts = hits.groupBy(*keys, "buckets", "n").agg(F.flatten(F.transform(
+        F.array_sort(F.collect_list(F.struct("value", F.size("_ranks").alias("times")))), lambda v: F.array_repeat(v["value"], v["times"])
+    )).alias("cuts"))
+    return _complete(grid, cuts.select(*keys, "cuts"), keys, cuts if with_counts else None)
+
+
 def _first_reaching(band: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per target, the smallest band value whose cumulative rank reaches the target rank.
 

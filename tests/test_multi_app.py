@@ -9,7 +9,9 @@ from energy_rules.operators.cohort import to_features
 from energy_rules.operators.quantiles import population
 from energy_rules.operators.requests import resolve_mining_requests
 from energy_rules.plans.app_jobs import app_drain_rules_job, fit_all_cuts_job, mine_app_rules_job
-from energy_rules.plans.multi_app import DEFAULT_EXCLUSION_SETS, request_rule_counts_job, rules_by_exclusion_sets_job
+from energy_rules.plans.multi_app import (
+    DEFAULT_EXCLUSION_SETS, mine_rules_all_apps_job, request_rule_counts_job, rules_by_exclusion_sets_job,
+)
 from energy_rules.sources import read_named_table
 
 COLUMNS = ["antecedent", "consequent", "confidence", "position"]
@@ -54,3 +56,9 @@ def test_cuts_over_all_rates_lie_at_their_ranks(spark):
         for feature, found in values.items():
             found.sort()
             assert cuts[feature] == [found[ceil(p * len(found)) - 1] for p in (0.25, 0.5, 0.75)], feature
+
+
+def test_an_app_mined_among_all_has_the_rules_it_has_alone(spark):
+    folder = data_dir("sf0.001")
+    together = mine_rules_all_apps_job(spark, folder, min_rows=50).where("app = 'com.pelliq.chat'").select(*COLUMNS)
+    assert rows_of(together.collect()) == rows_of(app_drain_rules_job(spark, folder, "com.pelliq.chat").select(*COLUMNS).collect())
