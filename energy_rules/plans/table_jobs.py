@@ -15,12 +15,11 @@ from energy_rules.operators import rates as rate_ops
 from energy_rules.operators.feature_lines import parse_feature_lines, quarantine_feature_lines
 from energy_rules.operators.requests import resolve_mining_requests
 from energy_rules.operators.samples import load_device_samples, samples_to_pairs
-from energy_rules.operators.usage import app_counts, app_stats, counts_json_object, stats_tsv_lines
+from energy_rules.operators.usage import app_stats, counts_json_lines, stats_tsv_lines
 from energy_rules.schemas import RATES_BY_DAY, SAMPLE_PAIRS
 from energy_rules.sources import read_named_table
 from energy_rules.sources.sinks import (
     with_day,
-    write_json_document,
     write_partitioned_by_day,
     write_text_lines,
 )
@@ -134,10 +133,9 @@ def pair_rate_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def app_counts_json_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Per-app counts over stored rates, also written as one JSON object."""
     path = _out(spark, "app_counts_json", tables_dir, output=output)
-    counts = app_counts(read_named_table(spark, tables_dir, "drain_rates"))
-    counts = materialize(counts)
-    write_json_document(counts_json_object(counts), path)
-    return counts
+    stats = materialize(app_stats(read_named_table(spark, tables_dir, "drain_rates")))
+    write_text_lines(counts_json_lines(stats), path)
+    return stats.select("app", "count")
 
 
 def _stats_job(spark, rates, path) -> DataFrame:

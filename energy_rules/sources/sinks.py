@@ -45,10 +45,9 @@ def write_json_document(doc: DataFrame, path: str) -> None:
 
 
 def write_text_lines(lines: DataFrame, path: str) -> None:
-    """Write an ordered one-column DataFrame of text lines, no header or quoting.
+    """Write a one-column DataFrame of text lines in its sort order, no header or quoting.
 
-    The order survives because the lines are written by one task in the
-    DataFrame's sort order; callers pass data already reduced to one line
-    per key (for example one line per app).
+    Every range of the order is written by a task of its own. The part files are
+    numbered alike, so read in the order of their names they give all lines in order.
     """
-    lines.coalesce(1).write.mode("overwrite").text(path)
+    lines.write.mode("overwrite").text(path)

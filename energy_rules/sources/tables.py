@@ -1,7 +1,7 @@
 """Declared-schema scans of the stored tables.
 
 Every table is read with its schema from :mod:`energy_rules.schemas`, never
-inferred. Before a batch scan the footer schema of the stored files is
+inferred. Before a batch scan the schema in the footers of all stored files is
 compared with the declared one, so a column of the wrong type, or a missing
 column, fails the job up front instead of reading as NULL.
 """
@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -57,11 +59,19 @@ def check_schema(found: T.StructType, declared: T.StructType, where: str) -> Non
 def read_table(spark: SparkSession, path: str, schema: T.StructType, verify: bool = True) -> DataFrame:
     """Scan parquet at ``path`` with ``schema``; with ``verify`` check the stored schema first.
 
-    The check reads file footers only. Extra stored columns are allowed and
-    pruned away by the declared schema.
+    The check reads the footers of all files, in parallel, so one file with a
+    column of another type fails the job before it starts. A column counts as
+    present when some file has it; it is NULL in those that don't. Extra stored
+    columns are allowed and pruned away by the declared schema.
     """
     if verify:
-        check_schema(spark.read.parquet(path).schema, schema, path)
+        try:
+            found = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except (PySparkException, Py4JJavaError) as error:
+            if "MERGE" not in str(error).upper():
+                raise
+            raise SchemaMismatchError(f"{path}: files differ in the type of a column") from error
+        check_schema(found, schema, path)
     return spark.read.schema(schema).parquet(path)
 
 
