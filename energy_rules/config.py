@@ -17,7 +17,8 @@ OUTPUT_DIR_KEY = "spark.energy_rules.outputDir"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; raises when the cluster names none."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    # Spark keeps a session's checkpoints in a subfolder of its own; outputs must outlive the session.
+    root = spark.conf.get("spark.checkpoint.dir", None) or os.path.dirname(spark.sparkContext.getCheckpointDir() or "")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs need a shared folder for checkpoints and outputs"

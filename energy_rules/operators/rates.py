@@ -125,7 +125,11 @@ def samples_to_pairs_flat(samples: DataFrame, bucket_seconds: int = DEFAULT_BUCK
 
 def flat_samples_to_pairs(flat: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Consecutive pairs of already flattened samples (no device filter)."""
-    paired = pair_consecutive(flat, ["battery_level", "apps"], bucket_seconds)
+    return paired_to_flat(pair_consecutive(flat, ["battery_level", "apps"], bucket_seconds))
+
+
+def paired_to_flat(paired: DataFrame) -> DataFrame:
+    """Flattened samples with their predecessor ``prev`` as flat columns (see :func:`flatten_pairs`)."""
     return paired.select(
         "uuid", "sample_id", "time", "battery_level", "apps",
         "distance", "cpu", "screen", "temp", "voltage", "mobile_network", "network", "wifi_strength", "wifi_speed",

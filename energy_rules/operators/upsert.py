@@ -33,10 +33,13 @@ def read_rates_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RATES_BY_DAY).parquet(path)
 
 
-def merge_rates(spark: SparkSession, path: str, new: DataFrame, deleted: DataFrame | None = None) -> None:
+def merge_rates(spark: SparkSession, path: str, new: DataFrame, deleted: DataFrame | None = None,
+                same_day: bool = False) -> None:
     """Upsert ``new`` (rates with ``day``) into the table at ``path`` by ``sample_id``.
 
-    ``deleted`` is an optional one-column ``sample_id`` table of keys to remove.
+    ``deleted`` is an optional table of the ``sample_id`` values to remove.
+    With ``same_day`` a key never changes its day, and ``deleted`` also has
+    ``day``: then only the days of the given rows are read.
     """
     new = materialize(new.select(*RATES_BY_DAY.fieldNames()))
     if not table_exists(spark, path):
@@ -48,11 +51,13 @@ def merge_rates(spark: SparkSession, path: str, new: DataFrame, deleted: DataFra
     if deleted is not None:
         keys = keys.unionByName(deleted.select("sample_id"))
     keys = keys.distinct()
-    touched_days = materialize(
-        existing.join(keys, "sample_id", "left_semi").select("day")
-        .unionByName(new.select("day"))
-        .distinct()
-    )
+    if not same_day:
+        old_days = existing.join(keys, "sample_id", "left_semi").select("day")
+    else:
+        old_days = (new if deleted is None else deleted).select("day")
+    touched_days = materialize(old_days.unionByName(new.select("day")).distinct())
+    if same_day:
+        existing = existing.where(F.col("day").isin([r["day"] for r in touched_days.collect()]))  # one row per day
     kept = existing.join(touched_days, "day", "left_semi").join(keys, "sample_id", "left_anti")
     merged = materialize(kept.select(*RATES_BY_DAY.fieldNames()).unionByName(new))
     merge_partitions_by_day(merged, path)

@@ -7,20 +7,22 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from energy_rules.config import ensure_checkpoint_dir, materialize
+from energy_rules.functions.timecols import utc_day
 from energy_rules.operators.cohort import app_cohort
 from energy_rules.operators.feature_lines import parse_feature_lines, quarantine_feature_lines
 from energy_rules.operators.rates import (
-    flat_samples_to_pairs,
+    paired_to_flat,
     pairs_to_rates,
     rates_from_flat_pairs,
     recent_rates,
 )
 from energy_rules.operators.requests import resolve_mining_requests
-from energy_rules.operators.samples import android_only, flatten_samples
+from energy_rules.operators.samples import android_only, flatten_samples, pair_consecutive
 from energy_rules.operators.upsert import merge_rates, read_rates_table, table_exists
 from energy_rules.operators.usage import app_counts
 from energy_rules.plans.app_jobs import DEFAULT_APP, app_drain_rules
@@ -29,6 +31,8 @@ from energy_rules.schemas import DRAIN_RATES, FLAT_SAMPLES, RATES_BY_DAY
 from energy_rules.sources import read_named_table, stream_named_table, table_path
 from energy_rules.streaming.runner import StreamPaths, run_available
 
+DEVICE_PARTS = 16
+
 
 def _batch_dir(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
@@ -56,78 +60,94 @@ def stream_ingest_samples_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.schema(FLAT_SAMPLES).parquet(paths.out("samples"))
 
 
-def _slice_rates(spark: SparkSession, batch: DataFrame, samples_path: str, registrations: DataFrame):
-    """Rates to upsert and keys to delete for a batch of new flat Android samples.
+def _device_part() -> Column:
+    """The folder of a device's days: batches of few devices read few folders."""
+    return F.pmod(F.xxhash64("uuid"), F.lit(DEVICE_PARTS)).cast("int")
+
+
+def _values(df: DataFrame, column: str) -> list:
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def _changed_rates(fresh: DataFrame, same_days: DataFrame, other_days: DataFrame, registrations: DataFrame):
+    """Rates that new samples bring or change, and the samples whose stored rates they replace.
 
-    For every device in the batch the stored samples between the one just
-    before its earliest new sample and the one just after its latest are
-    re-paired with the new ones. Rates keyed by samples of that slice
-    (except its first, whose predecessor lies outside) are replaced.
+    A new sample can only change the pairs of its own device and day and the
+    first pair of the device's next day. ``same_days`` holds the stored
+    samples of those days, ``other_days`` the first and last sample of all
+    other days of the devices.
     """
-    key = F.struct("time", "sample_id")
-    span = batch.groupBy("uuid").agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-    if table_exists(spark, samples_path):
-        stored = spark.read.schema(FLAT_SAMPLES).parquet(samples_path).join(span.select("uuid"), "uuid", "left_semi")
-        bounds = (
-            stored.join(span, "uuid")
-            .groupBy("uuid", "_lo", "_hi")
-            .agg(
-                F.max(F.when(key < F.col("_lo"), key)).alias("_pred"),
-                F.min(F.when(key > F.col("_hi"), key)).alias("_succ"),
-            )
-        )
-        window = span.join(bounds.select("uuid", "_pred", "_succ"), "uuid", "left")
-        lower = F.coalesce(F.col("_pred"), F.col("_lo"))
-        upper = F.coalesce(F.col("_succ"), F.col("_hi"))
-        neighbourhood = stored.join(window, "uuid").where((key >= lower) & (key <= upper)).select(*FLAT_SAMPLES.fieldNames())
-        slice_rows = neighbourhood.unionByName(batch.select(*FLAT_SAMPLES.fieldNames()))
-        first = window.select("uuid", F.col("_pred").alias("_first"))
-    else:
-        slice_rows = batch.select(*FLAT_SAMPLES.fieldNames())
-        first = span.select("uuid", F.lit(None).cast(span.schema["_lo"].dataType).alias("_first"))
-    rates = rates_from_flat_pairs(flat_samples_to_pairs(slice_rows), registrations)
-    replaced = (
-        slice_rows.join(first, "uuid", "left")
-        .where(F.col("_first").isNull() | (key != F.col("_first")))
-        .select("sample_id")
+    columns = FLAT_SAMPLES.fieldNames()
+    rows = (
+        fresh.select(*columns).unionByName(same_days.select(*columns)).withColumn("changed", F.lit(True))
+        .unionByName(other_days.select(*columns).withColumn("changed", F.lit(False)))
     )
-    return rates, replaced
+    paired = pair_consecutive(rows, ["battery_level", "apps", "changed"]).where(F.col("changed") | F.col("prev.changed"))
+    pairs = materialize(paired_to_flat(paired))
+    replaced = pairs.select("sample_id", utc_day(F.col("time")).alias("day"))
+    return rates_from_flat_pairs(pairs, registrations), replaced
 
 
 def samples_to_rates_stream(spark: SparkSession, source: str, registrations: DataFrame, paths: StreamPaths,
                             once: bool = True, max_files: int | None = None):
     """Keep the rates table equal to the batch rates of all samples seen so far.
 
-    Per micro-batch: new Android samples (not yet in the samples table) are
-    re-paired with their stored neighbours, the affected rates are upserted
-    by ``sample_id`` (a late sample replaces the pair it splits), and only
-    then are the new samples appended. A replayed batch finds its samples
-    stored and its rates already merged, so it changes nothing.
+    The state of the devices lies in the job's checkpoint folder: all samples
+    by day, and the first and last sample of each device and day by a hash of
+    the device. A micro-batch reads the days it has samples of, and the day
+    ends of its devices; new samples are paired with their neighbours and the
+    affected rates are upserted by ``sample_id`` in the days concerned (a late
+    sample replaces the pair it splits).
+
+    Each batch writes state of its own and reads that of earlier batches only,
+    so a batch that is replayed after a stop does the same work again and
+    leaves the same tables. Repeats of a sample are whole rows, hence of the
+    same day; they are left out.
     """
     ensure_checkpoint_dir(spark)
-    samples_path = paths.out("samples")
+    samples_path, ends_path = (os.path.join(paths.checkpoint, "devices", name) for name in ("samples", "day_ends"))
     rates_path = paths.out("rates")
-    regs = registrations
+    columns = FLAT_SAMPLES.fieldNames()
+
+    def earlier(path: str, partition: str, batch_id: int) -> DataFrame:
+        schema = StructType([*FLAT_SAMPLES, *StructType.fromDDL(partition), StructField("batch_id", LongType())])
+        if not table_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = android_only(batch).dropDuplicates(["sample_id"])
-        if table_exists(spark, samples_path):
-            stored_ids = spark.read.schema(FLAT_SAMPLES).parquet(samples_path).select("sample_id")
-            fresh = fresh.join(stored_ids, "sample_id", "left_anti")
-        fresh = materialize(fresh.select(*FLAT_SAMPLES.fieldNames()))
+        arrived = materialize(android_only(batch).dropDuplicates(["sample_id"]).select(
+            *columns, utc_day(F.col("time")).alias("day"), _device_part().alias("part")))
+        days, parts = _values(arrived, "day"), _values(arrived, "part")
+        stored = earlier(samples_path, "day date", batch_id).where(F.col("day").isin(days))
+        fresh = materialize(arrived.join(stored.select("sample_id"), "sample_id", "left_anti"))
         if fresh.isEmpty():
             return
-        rates, replaced = _slice_rates(spark, fresh, samples_path, regs)
+        touched = fresh.select("uuid", "day").distinct()
+        same_days = materialize(stored.join(touched, ["uuid", "day"], "left_semi").select(*columns, "day"))
+        ends = earlier(ends_path, "part int", batch_id).where(F.col("part").isin(parts)).withColumn("day", utc_day(F.col("time")))
+        other_days = _day_ends(
+            ends.join(touched.select("uuid").distinct(), "uuid", "left_semi").join(touched, ["uuid", "day"], "left_anti"))
+        rates, replaced = _changed_rates(fresh, same_days, other_days, registrations)
         rates = materialize(rates)
-        removed = replaced.join(rates.select("sample_id"), "sample_id", "left_anti")
-        merge_rates(spark, rates_path, rates, removed)
-        fresh.write.mode("append").parquet(samples_path)
+        merge_rates(spark, rates_path, rates, replaced.join(rates.select("sample_id"), "sample_id", "left_anti"), same_day=True)
+        fresh.select(*columns, "day").repartition("day").write.mode("overwrite").partitionBy("day").parquet(
+            _batch_dir(samples_path, batch_id))
+        new_ends = _day_ends(fresh.select(*columns, "day")).withColumn("part", _device_part())
+        new_ends.repartition("part").write.mode("overwrite").partitionBy("part").parquet(_batch_dir(ends_path, batch_id))
 
     flat = flatten_samples(stream_named_table(spark, source, "device_samples", max_files))
     writer = flat.writeStream.foreachBatch(process)
     return run_available(writer, paths, "samples_to_rates", None, once)
 
 
+def _day_ends(samples: DataFrame) -> DataFrame:
+    """The first and the last sample of each device and day (the same row twice if there is one)."""
+    row = F.struct("time", "sample_id", *[c for c in FLAT_SAMPLES.fieldNames() if c not in ("time", "sample_id")])
+    ends = samples.groupBy("uuid", "day").agg(F.array(F.min(row), F.max(row)).alias("ends"))
+    return ends.select(F.inline("ends")).select(*FLAT_SAMPLES.fieldNames())
+
+
 def stream_samples_to_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rates kept current from the uploaded samples stream; returns the rates table."""
     paths = StreamPaths.for_job(spark, "stream_samples_to_rates", tables_dir)
@@ -244,5 +264,3 @@ def stream_resolve_requests_job(spark: SparkSession, tables_dir: str) -> DataFra
     paths = StreamPaths.for_job(spark, "stream_resolve_requests", tables_dir)
     resolve_requests_stream(spark, table_path(tables_dir, "mining_requests"), paths)
     return spark.read.parquet(paths.out("requests"))
-
-

@@ -72,6 +72,22 @@ def test_samples_to_rates_stream_handles_late_samples(spark):
     assert rows_of(got.select(*expected.columns).collect()) == rows_of(expected.collect())
 
 
+def test_a_replayed_batch_leaves_the_same_rates(spark):
+    """A stop between the writes of a batch and its commit makes Spark run the batch again."""
+    p = paths()
+    regs = read_named_table(spark, data_dir(FOLDER), "registrations")
+    files = land_in_batches("device_samples", 3, "received_at")
+    source = os.path.dirname(files[0])
+    S.samples_to_rates_stream(spark, source, regs, p, max_files=1)
+    before = rows_of(spark.read.parquet(p.out("rates")).collect())
+    commits = os.path.join(p.checkpoint, "samples_to_rates", "commits")
+    for name in ("2", ".2.crc"):
+        os.remove(os.path.join(commits, name))
+    S.samples_to_rates_stream(spark, source, regs, p, max_files=1)
+    assert os.path.exists(os.path.join(commits, "2"))
+    assert rows_of(spark.read.parquet(p.out("rates")).collect()) == before
+
+
 def test_pairs_to_rates_stream(spark):
     p = paths()
     regs = read_named_table(spark, data_dir(FOLDER), "registrations")
