@@ -25,8 +25,9 @@ LEAST_QUALITY = 0.3
 
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality model accepts, learnt from four fifths of the labelled ids."""
-    scored = quality.with_quality(docs, read_table(spark, sf_dir, "labels"), id_remainder(5) != 0, "_quality")
-    return scored.where(F.col("_quality") >= LEAST_QUALITY).select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    scored = quality.with_quality(rows, read_table(spark, sf_dir, "labels"), id_remainder(5) != 0)
+    return scored.where(F.col("score") >= LEAST_QUALITY).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -71,8 +71,12 @@ def _delete(spark: SparkSession, path: str) -> None:
 
 
 def with_row_id(df: DataFrame) -> DataFrame:
-    """``df`` with :data:`ROW_ID`, an integer of each row's own, stored so that every later read gives the same."""
-    return store(df.withColumn(ROW_ID, F.monotonically_increasing_id()))
+    """Each row of ``df`` as one value ``row`` beside :data:`ROW_ID`, an integer of its own.
+
+    Stored, so that every later read gives the same ids. As the row is one
+    value, its columns can have any names.
+    """
+    return store(df.select(F.monotonically_increasing_id().alias(ROW_ID), F.struct("*").alias("row")))
 
 
 def with_rank(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> DataFrame:

@@ -115,6 +115,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_similarity: float =
 def without_leaks(docs: DataFrame, benchmark: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """``docs`` without the rows that hold a benchmark item, whether or not they have a ``doc_id``."""
     rows = with_row_id(docs)
-    found = find_leaks(rows.select(F.col(ROW_ID).alias("doc_id"), "text"), benchmark, least_similarity)
+    found = find_leaks(rows.select(F.col(ROW_ID).alias("doc_id"), "row.text"), benchmark, least_similarity)
     leaks = store(found.select(F.col("doc_id").alias(ROW_ID)).distinct())
-    return rows.join(leaks, ROW_ID, "left_anti").select(*docs.columns)
+    return rows.join(leaks, ROW_ID, "left_anti").select("row.*")

@@ -12,7 +12,9 @@ in either direction with the chance that keeps both expectations, until one of
 them is 0 or 1. Each group of documents leaves at most one fraction, and the
 fractions left by many groups are combined in the same way on the next level.
 Only the last one of a source is rounded by itself, so a source misses its
-target by less than one copy of one document.
+target by less than one copy of one document. The order of pairing and the
+moves are drawn from different hashes; were they the same, the pairs settled
+first would always move one way.
 
 Groups are drawn by hash and hold about :data:`GROUP` rows, so a source with
 most of all documents is spread over many tasks. Randomness comes from hashes
@@ -99,9 +101,9 @@ def _rounded(items: DataFrame, largest: int, seed: int) -> DataFrame:
     while True:
         groups = -(-groups // GROUP)
         bucket = F.pmod(F.xxhash64("doc_id", "size", F.lit(seed), F.lit(level)), F.lit(groups))
-        chance = _chance(F.lit(seed), F.lit(level), "doc_id", "size")
+        drawn = [_chance(F.lit(f"{use} {seed} {level}"), "doc_id", "size").alias(use) for use in ("order", "chance")]
         found = store(
-            items.select("source", "source_size", "target", bucket.alias("bucket"), F.struct(chance.alias("chance"), *columns).alias("item"))
+            items.select("source", "source_size", "target", bucket.alias("bucket"), F.struct(*drawn, *columns).alias("item"))
             .groupBy("source", "source_size", "target", "bucket")
             .agg(_settle(F.sort_array(F.collect_list("item"))).alias("found"))
         )
@@ -148,15 +150,15 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_co
     """The mix itself: each row of ``docs`` as often as it is taken, with ``copy`` counting from 1.
 
     Rows that share a ``doc_id`` are matched with their copies in order of size.
-    A column ``copy`` that ``docs`` already has is replaced.
+    A column ``copy`` that ``docs`` already has is replaced; all others are kept, whatever their names.
     """
-    def numbered(df: DataFrame, size: Column) -> DataFrame:
-        return df.withColumn("_nth", F.row_number().over(Window.partitionBy("doc_id").orderBy(size, "source")))
-
-    taken = numbered(mix(docs, weights, most_copies, seed), F.col("size")).select(
-        F.col("doc_id").alias("_id"), F.col("_nth").alias("_n"), F.col("copies").alias("_copies"))
-    rows = numbered(docs, F.regexp_count(text_of(), F.lit(WORD)))
-    joined = rows.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_nth") == F.col("_n"))).where("_copies > 0")
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(
-        *[c for c in docs.columns if c != "copy"], "copy"
-    )
+    def nth(doc_id: str, size: Column, source: str) -> Column:
+        return F.row_number().over(Window.partitionBy(doc_id).orderBy(size, source)).alias("nth")
+
+    taken = mix(docs, weights, most_copies, seed).select("doc_id", nth("doc_id", F.col("size"), "source"), "copies")
+    # The row travels as one value, so its columns can't clash with those used here.
+    rows = docs.select(F.struct("*").alias("row")).select(
+        "row", nth("row.doc_id", F.regexp_count(text_of("row.text"), F.lit(WORD)), "row.source"))
+    joined = rows.join(taken, F.col("row.doc_id").eqNullSafe(taken["doc_id"]) & (rows["nth"] == taken["nth"])).where("copies > 0")
+    copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    return joined.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "copy"], copy)

@@ -128,7 +128,7 @@ def without_near_duplicates(
     """
     rows = with_row_id(docs)
     # Rows are told apart and ordered by a key of their own, as ids may be missing or repeated.
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_ID)
-    groups = near_duplicate_groups(rows.select(key.alias("doc_id"), "text"), words_in_shingle, max_bits)
+    key = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id"), ROW_ID)
+    groups = near_duplicate_groups(rows.select(key.alias("doc_id"), "row.text"), words_in_shingle, max_bits)
     others = store(groups.where(F.col(f"doc_id.{ROW_ID}") != F.col(f"component_id.{ROW_ID}")).select(f"doc_id.{ROW_ID}"))
-    return rows.join(others, ROW_ID, "left_anti").select(*docs.columns)
+    return rows.join(others, ROW_ID, "left_anti").select("row.*")
