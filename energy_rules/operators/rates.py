@@ -12,7 +12,8 @@ validity intervals ``[time, next time)`` per device, so each rate matches at
 most one interval and the join stays an equi-join on the device id with a
 range check. A device with very many rates is split by adaptive execution's
 skew handling, and the registrations side is broadcast when its measured
-size allows.
+size allows. Rates that come straight from samples are already distributed by
+device and stretch of time; there the intervals are moved to them.
 """
 
 from __future__ import annotations
@@ -23,10 +24,14 @@ from pyspark.sql import functions as F
 from energy_rules.functions.timecols import midnight_epoch, utc_day
 from energy_rules.operators.samples import (
     DEFAULT_BUCKET_SECONDS,
+    STRETCH_ROWS,
     android_only,
+    busy_devices,
     flat_readings,
     flatten_samples,
     pair_consecutive,
+    pair_in_stretches,
+    stretch_at,
 )
 
 RATE_COLUMNS = (
@@ -64,19 +69,29 @@ def registration_intervals(registrations: DataFrame) -> DataFrame:
     )
 
 
-def attach_as_of(df: DataFrame, registrations: DataFrame, time_col: str = "time") -> DataFrame:
-    """Left as-of join: add ``registered``, ``model`` and ``os_version`` valid at ``time_col``."""
-    iv = registration_intervals(registrations).withColumnRenamed("uuid", "_reg_uuid")
+def attach_as_of(df: DataFrame, registrations: DataFrame, time_col: str = "time", busy: DataFrame | None = None) -> DataFrame:
+    """Left as-of join: add ``registered``, ``model`` and ``os_version`` valid at ``time_col``.
+
+    With ``busy`` (see :func:`busy_devices`) ``df`` is distributed by ``uuid`` and ``stretch``, and stays where it is.
+    """
+    iv = registration_intervals(registrations)
+    if busy is not None:
+        last = F.when(F.col("valid_until").isNotNull(), stretch_at(F.col("valid_until"))).otherwise(F.coalesce(F.size("starts"), F.lit(0)))
+        iv = iv.join(F.broadcast(busy), "uuid", "left").select(
+            *iv.columns, F.explode(F.sequence(stretch_at(F.col("valid_from")), last)).alias("_reg_stretch"))
+    iv = iv.withColumnRenamed("uuid", "_reg_uuid")
     t = F.col(time_col)
     cond = (
         (F.col("uuid") == F.col("_reg_uuid"))
         & (F.col("valid_from") <= t)
         & (F.col("valid_until").isNull() | (t < F.col("valid_until")))
     )
+    if busy is not None:
+        cond = (F.col("stretch") == F.col("_reg_stretch")) & cond
     return (
         df.join(iv, cond, "left")
         .withColumn("registered", F.col("_reg_uuid").isNotNull())
-        .drop("_reg_uuid", "valid_from", "valid_until")
+        .drop("_reg_uuid", "_reg_stretch", "valid_from", "valid_until")
     )
 
 
@@ -97,7 +112,7 @@ def flatten_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
-def rates_from_flat_pairs(flat: DataFrame, registrations: DataFrame) -> DataFrame:
+def rates_from_flat_pairs(flat: DataFrame, registrations: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """Rates (with ``day``) from flat pairs; zero-elapsed pairs are dropped."""
     kept = flat.where(F.col("time") != F.col("prev_time"))
     rated = kept.select(
@@ -105,8 +120,9 @@ def rates_from_flat_pairs(flat: DataFrame, registrations: DataFrame) -> DataFram
         drain_rate(F.col("prev_battery_level"), F.col("battery_level"), F.col("prev_time"), F.col("time")).alias("rate"),
         "cpu", "distance", "temp", "voltage", "screen", "mobile_network", "network", "wifi_strength", "wifi_speed",
         union_apps(F.col("prev_apps"), F.col("apps")).alias("apps"),
+        *([] if busy is None else ["stretch"]),
     )
-    with_regs = attach_as_of(rated, registrations)
+    with_regs = attach_as_of(rated, registrations, busy=busy)
     return with_regs.select(*RATE_COLUMNS, utc_day(F.col("time")).alias("day"))
 
 
@@ -118,11 +134,6 @@ def pairs_to_rates(pairs: DataFrame, registrations: DataFrame, dedupe: bool = Tr
     return rates_from_flat_pairs(flatten_pairs(pairs.dropDuplicates() if dedupe else pairs), registrations)
 
 
-def samples_to_pairs_flat(samples: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Consecutive Android sample pairs as flat columns (see :func:`flatten_pairs`)."""
-    return flat_samples_to_pairs(android_only(flatten_samples(samples)), bucket_seconds)
-
-
 def flat_samples_to_pairs(flat: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Consecutive pairs of already flattened samples (no device filter)."""
     return paired_to_flat(pair_consecutive(flat, ["battery_level", "apps"], bucket_seconds))
@@ -137,12 +148,21 @@ def paired_to_flat(paired: DataFrame) -> DataFrame:
         F.col("prev.time").alias("prev_time"),
         F.col("prev.battery_level").alias("prev_battery_level"),
         F.col("prev.apps").alias("prev_apps"),
+        *[c for c in paired.columns if c == "stretch"],
     )
 
 
-def samples_to_rates(samples: DataFrame, registrations: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def samples_to_rates(samples: DataFrame, registrations: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                     stretch_rows: int = STRETCH_ROWS) -> DataFrame:
     """Rates straight from raw samples: Android ids, re-uploads once, pairs by ``(time, sample_id)``."""
-    return rates_from_flat_pairs(samples_to_pairs_flat(samples, bucket_seconds), registrations)
+    return flat_samples_to_rates(android_only(flatten_samples(samples)), registrations, bucket_seconds, stretch_rows)
+
+
+def flat_samples_to_rates(flat: DataFrame, registrations: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                          stretch_rows: int = STRETCH_ROWS) -> DataFrame:
+    """Rates of already flattened samples (no device filter)."""
+    busy = busy_devices(flat, bucket_seconds, stretch_rows)
+    return rates_from_flat_pairs(paired_to_flat(pair_in_stretches(flat, ["battery_level", "apps"], busy)), registrations, busy)
 
 
 def recent_rates(rates: DataFrame, cutoff: str = "2016-06-22") -> DataFrame:

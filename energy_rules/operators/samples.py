@@ -1,11 +1,11 @@
 """Raw samples: flattening, re-upload removal, the Android filter and pairing.
 
-Pairing is skew-safe. A device's samples are ordered by ``(time,
-sample_id)`` and each is paired with its predecessor, but the window runs per
-(device, time bucket) rather than per device, so one very active device is
-spread over many tasks. The predecessor of a bucket's first sample is the
-last sample of the device's previous non-empty bucket, found on a table of
-one row per (device, bucket).
+Pairing is skew-safe and moves every sample once. A device's samples are
+ordered by ``(time, sample_id)`` and each is paired with its predecessor. The
+window runs per (device, stretch of time): nearly all devices have one stretch,
+and a device with very many samples has one for every :data:`STRETCH_ROWS` or
+so of them, which spreads it over many tasks. Only the first sample of a later
+stretch takes its predecessor from a table of one row per (device, stretch).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from energy_rules.schemas import SAMPLE_PAIRS
 
 ANDROID_ID_MAX_LENGTH = 16
 DEFAULT_BUCKET_SECONDS = 3600
+STRETCH_ROWS = 100_000
 
 READING_COLUMNS = (
     "distance", "cpu", "screen", "temp", "voltage", "mobile_network", "network", "wifi_strength", "wifi_speed",
@@ -64,7 +65,34 @@ def android_only(df: DataFrame) -> DataFrame:
     return df.where(F.length("uuid") <= ANDROID_ID_MAX_LENGTH)
 
 
-def pair_consecutive(samples: DataFrame, carried: list[str], bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def busy_devices(samples: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
+    """``(uuid, starts)`` of the devices with over ``stretch_rows`` samples: the times at which their later stretches start.
+
+    Stretches start at multiples of ``bucket_seconds``. There is about one start for
+    every ``stretch_rows`` samples, so the table can be sent to all tasks.
+    """
+    times = samples.select("uuid", F.floor(F.col("time") / F.lit(bucket_seconds)).alias("_bucket"))
+    busy = times.groupBy("uuid").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > stretch_rows).select("uuid")
+    counts = times.join(F.broadcast(busy), "uuid").groupBy("uuid", "_bucket").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("uuid").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    stretch = F.floor(before / F.lit(stretch_rows)).alias("stretch")
+    starts = counts.select("uuid", "_bucket", stretch).where("stretch > 0").groupBy("uuid", "stretch").agg(
+        (F.min("_bucket") * F.lit(bucket_seconds)).alias("start"))
+    return starts.groupBy("uuid").agg(F.array_sort(F.collect_list("start")).alias("starts"))
+
+
+def stretch_at(time: Column) -> Column:
+    """The number of the stretch that ``time`` lies in, given the device's ``starts`` (NULL for a device with one stretch)."""
+    return F.coalesce(F.size(F.filter("starts", lambda start: start <= time)), F.lit(0))
+
+
+def with_stretch(samples: DataFrame, busy: DataFrame) -> DataFrame:
+    """Add ``stretch`` to the samples; ``busy`` is the table of :func:`busy_devices`."""
+    return samples.join(F.broadcast(busy), "uuid", "left").withColumn("stretch", stretch_at(F.col("time"))).drop("starts")
+
+
+def pair_consecutive(samples: DataFrame, carried: list[str], bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                     stretch_rows: int = STRETCH_ROWS) -> DataFrame:
     """Pair each sample with the previous one of the same device, ordered by ``(time, sample_id)``.
 
     ``samples`` may hold re-uploaded copies (rows equal in ``sample_id``);
@@ -73,27 +101,25 @@ def pair_consecutive(samples: DataFrame, carried: list[str], bucket_seconds: int
     ``time``, ``sample_id`` and the ``carried`` columns of the earlier one.
     A device's first sample gets no row.
     """
-    bucket = F.floor(F.col("time") / F.lit(bucket_seconds))
-    s = samples.withColumn("_bucket", bucket).repartition("uuid", "_bucket")
-    prev_fields = ["time", "sample_id", *carried]
-    order = Window.partitionBy("uuid", "_bucket").orderBy("time", "sample_id")
+    return pair_in_stretches(samples, carried, busy_devices(samples, bucket_seconds, stretch_rows)).drop("stretch")
+
+
+def pair_in_stretches(samples: DataFrame, carried: list[str], busy: DataFrame) -> DataFrame:
+    """:func:`pair_consecutive` with the ``stretch`` of the later sample; rows stay distributed by ``(uuid, stretch)``."""
+    prev = F.struct("time", "sample_id", *carried)
+    order = Window.partitionBy("uuid", "stretch").orderBy("time", "sample_id")
     # Copies share (time, sample_id), so they sit next to each other in the window order.
-    s = (
-        s.withColumn("_copy", F.coalesce(F.lag("sample_id").over(order) == F.col("sample_id"), F.lit(False)))
-        .where(~F.col("_copy"))
-        .drop("_copy")
-    )
-    s = s.withColumn("_prev", F.lag(F.struct(*prev_fields)).over(order)).withColumn(
-        "_is_last", F.lead("sample_id").over(order).isNull()
-    )
-    last = s.where("_is_last").select("uuid", "_bucket", F.struct(*prev_fields).alias("_last"))
-    by_bucket = Window.partitionBy("uuid").orderBy("_bucket")
-    carry = last.select("uuid", "_bucket", F.lag("_last").over(by_bucket).alias("_carry"))
-    paired = s.join(carry, ["uuid", "_bucket"], "left")
+    copy = F.coalesce(F.lag("sample_id").over(order) == F.col("sample_id"), F.lit(False))
+    s = with_stretch(samples, busy).repartition("uuid", "stretch").withColumn("_copy", copy).where(~F.col("_copy")).drop("_copy")
+    s = s.withColumn("_prev", F.lag(prev).over(order))
+    last = with_stretch(samples.join(F.broadcast(busy.select("uuid")), "uuid", "left_semi"), busy).groupBy("uuid", "stretch").agg(
+        F.max_by(prev, F.struct("time", "sample_id")).alias("_last"))
+    carry = last.select("uuid", "stretch", F.lag("_last").over(Window.partitionBy("uuid").orderBy("stretch")).alias("_carry"))
     return (
-        paired.withColumn("prev", F.coalesce(F.col("_prev"), F.col("_carry")))
+        s.join(carry, ["uuid", "stretch"], "left")
+        .withColumn("prev", F.coalesce("_prev", "_carry"))
         .where(F.col("prev").isNotNull())
-        .drop("_prev", "_carry", "_bucket", "_is_last")
+        .drop("_prev", "_carry")
     )
 
 
