@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from energy_rules.operators.rates import (
     attach_as_of,
     flat_samples_to_pairs,
+    flat_samples_to_rates,
     pairs_to_rates,
     rates_from_flat_pairs,
     recent_rates,
     registration_intervals,
     samples_to_rates,
 )
-from energy_rules.operators.samples import android_only, samples_to_pairs
+from energy_rules.operators.samples import android_only, busy_devices, samples_to_pairs
 from energy_rules.operators.upsert import merge_rates, read_rates_table
 from energy_rules.schemas import FLAT_SAMPLES, RATES_BY_DAY, REGISTRATIONS
 from energy_rules.sources import read_named_table
@@ -52,6 +53,18 @@ def test_pairs_cross_time_buckets_and_drop_copies(spark):
     assert rates[3]["apps"] == ["y"]
 
 
+def test_busy_devices_are_paired_in_stretches(spark):
+    times = [7, 9, 3700, 3701, 3702, 7300, 90000, 90001, 200000]
+    rows = [(i, A, t, 100.0 - i, [f"app{i}"]) for i, t in enumerate(times)] + [(20, A[:-1] + "c", 5, 9.0, []), (21, A[:-1] + "c", 8, 8.0, [])]
+    flat = flat_samples(spark, rows + rows[2:4])
+    r = regs(spark, [(A, 8, "m1", "o1"), (A, 3702, "m2", "o2"), (A, 90001, "m3", "o3")])
+    assert [tuple(b["starts"]) for b in busy_devices(flat, stretch_rows=3).collect()] == [(7200, 198000)]
+    whole = flat_samples_to_rates(flat, r).collect()
+    assert rows_of(flat_samples_to_rates(flat, r, stretch_rows=3).collect()) == rows_of(whole)
+    assert {x["sample_id"]: x["model"] for x in whole} == {
+        1: "m1", 2: "m1", 3: "m1", 4: "m2", 5: "m2", 6: "m2", 7: "m3", 8: "m3", 21: None}
+
+
 def test_android_filter_keeps_sixteen_characters(spark):
     rows = [(1, A, 1, 1.0, []), (2, A + "b", 2, 1.0, []), (3, IOS, 3, 1.0, []), (4, A[:15], 4, 1.0, [])]
     kept = {r["sample_id"] for r in android_only(flat_samples(spark, rows)).collect()}
@@ -126,6 +139,18 @@ def test_merging_twice_into_a_uri_keeps_stored_rows(spark, tmp_path):
     assert sorted(r[0] for r in read_rates_table(spark, path).select("sample_id").collect()) == [1, 2, 3]
 
 
+def test_inserting_into_a_stored_day_leaves_its_files(spark, tmp_path):
+    path = f"file://{tmp_path}/rates"
+    merge_rates(spark, path, _stored(spark, path, [1, 2]).unionByName(_stored(spark, path, [3], "2016-07-02")))
+    before = set(tmp_path.glob("rates/day=2016-07-01/*.parquet"))
+    new = _stored(spark, path, [4]).unionByName(_stored(spark, path, [3], "2016-07-03"))
+    merge_rates(spark, path, new)
+    assert before and before < set(tmp_path.glob("rates/day=2016-07-01/*.parquet"))
+    merge_rates(spark, path, new)
+    days = sorted((r["sample_id"], r["day"].day) for r in read_rates_table(spark, path).select("sample_id", "day").collect())
+    assert days == [(1, 1), (2, 1), (3, 3), (4, 1)]
+
+
 def test_deleting_the_only_row_of_a_day_empties_it(spark, tmp_path):
     path = f"file://{tmp_path}/rates"
     merge_rates(spark, path, _stored(spark, path, [1]).unionByName(_stored(spark, path, [2], "2016-07-02")))
