@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from energy_rules.config import store
 from energy_rules.schemas import SAMPLE_PAIRS
 
 ANDROID_ID_MAX_LENGTH = 16
@@ -60,6 +61,13 @@ def load_device_samples(samples: DataFrame) -> DataFrame:
     return flatten_samples(samples).dropDuplicates(["sample_id"])
 
 
+def one_per_sample(rows: DataFrame) -> DataFrame:
+    """``rows`` without repeated rows; only the rows of samples that occur more than once are moved."""
+    repeated = store(rows.groupBy("sample_id").count().where("count > 1").select("sample_id"))
+    copies = rows.join(repeated, "sample_id", "left_semi").dropDuplicates(["sample_id"])
+    return rows.join(repeated, "sample_id", "left_anti").unionByName(copies)
+
+
 def android_only(df: DataFrame) -> DataFrame:
     """Samples whose device id has at most 16 characters (Android ids)."""
     return df.where(F.length("uuid") <= ANDROID_ID_MAX_LENGTH)

@@ -43,10 +43,10 @@ def merge_rates(spark: SparkSession, path: str, new: DataFrame, deleted: DataFra
     ``day``: then only the days of the given rows are read.
     """
     columns = RATES_BY_DAY.fieldNames()
-    new = store(new.select(*columns))
     if not table_exists(spark, path):
-        write_partitioned_by_day(new, path)
+        write_partitioned_by_day(new.select(*columns), path)
         return
+    new = store(new.select(*columns))
     existing = read_rates_table(spark, path)
     keys = new.select("sample_id")
     if deleted is not None:

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from energy_rules.config import job_dir, materialize, store
+from energy_rules.config import job_dir, materialize
 from energy_rules.operators import rates as rate_ops
 from energy_rules.operators.feature_lines import parse_feature_lines, quarantine_feature_lines
 from energy_rules.operators.requests import resolve_mining_requests
-from energy_rules.operators.samples import load_device_samples, samples_to_pairs
+from energy_rules.operators.samples import load_device_samples, one_per_sample, samples_to_pairs
 from energy_rules.operators.usage import app_stats, counts_json_lines, stats_tsv_lines
 from energy_rules.schemas import RATES_BY_DAY, SAMPLE_PAIRS
 from energy_rules.sources import read_named_table
@@ -95,13 +95,6 @@ def samples_to_recent_rates_job(spark: SparkSession, tables_dir: str, cutoff: st
     return _write_rates(spark, rate_ops.recent_rates(rates.drop("day"), cutoff), path)
 
 
-def _one_per_sample(rates: DataFrame) -> DataFrame:
-    """``rates`` without repeated rows; only the rows of samples that occur more than once are moved."""
-    repeated = store(rates.groupBy("sample_id").count().where("count > 1").select("sample_id"))
-    copies = rates.join(repeated, "sample_id", "left_semi").dropDuplicates(["sample_id"])
-    return rates.join(repeated, "sample_id", "left_anti").unionByName(copies)
-
-
 def upsert_rates_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Merge rates computed from the raw samples into the stored rates, keyed by sample id.
 
@@ -111,7 +104,7 @@ def upsert_rates_job(spark: SparkSession, tables_dir: str, output: str | None =
     from energy_rules.operators.upsert import merge_rates
 
     path = _out(spark, "upsert_rates", tables_dir, output=output)
-    old = with_day(_one_per_sample(read_named_table(spark, tables_dir, "drain_rates")))
+    old = with_day(one_per_sample(read_named_table(spark, tables_dir, "drain_rates")))
     write_partitioned_by_day(old, path)
     new = rate_ops.samples_to_rates(
         read_named_table(spark, tables_dir, "device_samples"),

@@ -7,11 +7,11 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from energy_rules.config import ensure_checkpoint_dir, materialize
+from energy_rules.config import store
 from energy_rules.functions.timecols import utc_day
 from energy_rules.operators.cohort import app_cohort
 from energy_rules.operators.feature_lines import parse_feature_lines, quarantine_feature_lines
@@ -22,7 +22,14 @@ from energy_rules.operators.rates import (
     recent_rates,
 )
 from energy_rules.operators.requests import resolve_mining_requests
-from energy_rules.operators.samples import android_only, flatten_samples, pair_consecutive
+from energy_rules.operators.samples import (
+    android_only,
+    busy_devices,
+    flatten_samples,
+    one_per_sample,
+    pair_consecutive,
+    pair_in_stretches,
+)
 from energy_rules.operators.upsert import merge_rates, read_rates_table, table_exists
 from energy_rules.operators.usage import app_counts
 from energy_rules.plans.app_jobs import DEFAULT_APP, app_drain_rules
@@ -70,7 +77,7 @@ def _values(df: DataFrame, column: str) -> list:
 
 
 def _changed_rates(fresh: DataFrame, same_days: DataFrame, other_days: DataFrame, registrations: DataFrame):
-    """Rates that new samples bring or change, and the samples whose stored rates they replace.
+    """Rates that new samples bring or change, and the samples that have no rate any more.
 
     A new sample can only change the pairs of its own device and day and the
     first pair of the device's next day. ``same_days`` holds the stored
@@ -82,10 +89,13 @@ def _changed_rates(fresh: DataFrame, same_days: DataFrame, other_days: DataFrame
         fresh.select(*columns).unionByName(same_days.select(*columns)).withColumn("changed", F.lit(True))
         .unionByName(other_days.select(*columns).withColumn("changed", F.lit(False)))
     )
-    paired = pair_consecutive(rows, ["battery_level", "apps", "changed"]).where(F.col("changed") | F.col("prev.changed"))
-    pairs = materialize(paired_to_flat(paired))
-    replaced = pairs.select("sample_id", utc_day(F.col("time")).alias("day"))
-    return rates_from_flat_pairs(pairs, registrations), replaced
+    changed = F.col("changed") | F.col("prev.changed")
+    busy = busy_devices(rows)
+    pairs = paired_to_flat(pair_in_stretches(rows, ["battery_level", "apps", "changed"], busy).where(changed))
+    # Pairs without elapsed time have no rate; a stored rate of their later sample goes.
+    unrated = pair_consecutive(rows.select("uuid", "time", "sample_id", "changed"), ["changed"]).where(
+        changed & (F.col("time") == F.col("prev.time")))
+    return rates_from_flat_pairs(pairs, registrations, busy), unrated.select("sample_id", utc_day(F.col("time")).alias("day"))
 
 
 def samples_to_rates_stream(spark: SparkSession, source: str, registrations: DataFrame, paths: StreamPaths,
@@ -104,7 +114,6 @@ def samples_to_rates_stream(spark: SparkSession, source: str, registrations: Dat
     leaves the same tables. Repeats of a sample are whole rows, hence of the
     same day; they are left out.
     """
-    ensure_checkpoint_dir(spark)
     samples_path, ends_path = (os.path.join(paths.checkpoint, "devices", name) for name in ("samples", "day_ends"))
     rates_path = paths.out("rates")
     columns = FLAT_SAMPLES.fieldNames()
@@ -116,25 +125,25 @@ def samples_to_rates_stream(spark: SparkSession, source: str, registrations: Dat
         return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(android_only(batch).dropDuplicates(["sample_id"]).select(
-            *columns, utc_day(F.col("time")).alias("day"), _device_part().alias("part")))
-        days, parts = _values(arrived, "day"), _values(arrived, "part")
+        arrived = android_only(batch).select(*columns, utc_day(F.col("time")).alias("day"), _device_part().alias("part"))
+        days = _values(arrived, "day")
         stored = earlier(samples_path, "day date", batch_id).where(F.col("day").isin(days))
-        fresh = materialize(arrived.join(stored.select("sample_id"), "sample_id", "left_anti"))
+        fresh = store(one_per_sample(arrived).join(stored.select("sample_id"), "sample_id", "left_anti"))
         if fresh.isEmpty():
             return
         touched = fresh.select("uuid", "day").distinct()
-        same_days = materialize(stored.join(touched, ["uuid", "day"], "left_semi").select(*columns, "day"))
-        ends = earlier(ends_path, "part int", batch_id).where(F.col("part").isin(parts)).withColumn("day", utc_day(F.col("time")))
+        same_days = store(stored.join(touched, ["uuid", "day"], "left_semi").select(*columns, "day"))
+        ends = earlier(ends_path, "part int", batch_id).where(F.col("part").isin(_values(fresh, "part"))).withColumn("day", utc_day(F.col("time")))
         other_days = _day_ends(
             ends.join(touched.select("uuid").distinct(), "uuid", "left_semi").join(touched, ["uuid", "day"], "left_anti"))
-        rates, replaced = _changed_rates(fresh, same_days, other_days, registrations)
-        rates = materialize(rates)
-        merge_rates(spark, rates_path, rates, replaced.join(rates.select("sample_id"), "sample_id", "left_anti"), same_day=True)
-        fresh.select(*columns, "day").repartition("day").write.mode("overwrite").partitionBy("day").parquet(
-            _batch_dir(samples_path, batch_id))
-        new_ends = _day_ends(fresh.select(*columns, "day")).withColumn("part", _device_part())
-        new_ends.repartition("part").write.mode("overwrite").partitionBy("part").parquet(_batch_dir(ends_path, batch_id))
+        rates, unrated = _changed_rates(fresh, same_days, other_days, registrations)
+        merge_rates(spark, rates_path, rates, unrated, same_day=True)
+        in_day = Window.partitionBy("day", "uuid").orderBy("time", "sample_id")
+        is_end = F.lag("time").over(in_day).isNull() | F.lead("time").over(in_day).isNull()
+        batch_path = _batch_dir(samples_path, batch_id)
+        fresh.select(*columns, "day").repartition("day").withColumn("is_end", is_end).write.mode("overwrite").partitionBy("day").parquet(batch_path)
+        ends = spark.read.schema(StructType([*FLAT_SAMPLES, StructField("is_end", BooleanType())])).parquet(batch_path).where("is_end")
+        ends.select(*columns, _device_part().alias("part")).write.mode("overwrite").partitionBy("part").parquet(_batch_dir(ends_path, batch_id))
 
     flat = flatten_samples(stream_named_table(spark, source, "device_samples", max_files))
     writer = flat.writeStream.foreachBatch(process)
