@@ -7,9 +7,10 @@ Two itemset miners share one output shape ``(group..., items, freq)``:
   checkpoint, because FP-Growth's output is lazy and would otherwise re-mine
   on every use.
 * :func:`grouped_itemsets` mines many basket sets at once (every app, every
-  request, every exclusion set): items carry a group id and groups with
-  similar thresholds share one FP-Growth run, so the number of runs depends
-  on the spread of thresholds, not on the number of groups.
+  request, every exclusion set). Each group is mined by tasks of its own, a
+  large group in slices: an itemset that is frequent in the group is at least
+  as frequent in some slice, so the slices name the candidates, and a second
+  pass over the large groups counts these exactly.
 
 Rules, pruning and ranking are joins and windows on top of either.
 A threshold ``min_support`` needs ``ceil(min_support * n)`` baskets, in double
@@ -19,15 +20,22 @@ arithmetic, where ``n`` counts every basket of the group, empty ones included.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from energy_rules.config import ensure_checkpoint_dir, materialize
+from energy_rules.config import ensure_checkpoint_dir, materialize, store
 
 TARGET_PREFIX = "rate="
+SLICE_ROWS = 1 << 18
+
+# A basket travels as one text: items separated by _NEXT, _NONE for a missing one. Both signs are escaped inside items.
+_NEXT, _NONE = "\x1f", "\x1e"
+_FOUND = "_gid long, items array<string>, freq long"
 
 
 def _num(value) -> Column:
@@ -67,70 +75,119 @@ _PROPER_SUBSETS = (
     "transform(sequence(1, shiftleft(1, size(antecedent)) - 2), "
     "m -> filter(antecedent, (x, i) -> (shiftright(m, i) & 1) = 1))"
 )
+_ONE_LESS = "transform(antecedent, x -> array_remove(antecedent, x))"
 
 
-def grouped_itemsets(item_rows: DataFrame, group_cols: Sequence[str], item_cols: Sequence[str], min_support) -> DataFrame:
+def grouped_itemsets(item_rows: DataFrame, group_cols: Sequence[str], item_cols: Sequence[str], min_support,
+                     slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Frequent itemsets of every group: ``(group..., items, freq, n)``.
 
     ``item_rows`` holds one row per basket with one column per feature
     (``item_cols``), NULL where the basket has no item of that feature.
-    ``min_support`` is a number or a column constant per group. Groups with
-    similar thresholds share one FP-Growth run.
+    ``min_support`` is a number or a column constant per group. A task holds
+    about ``slice_rows`` baskets at a time.
     """
     keys = list(group_cols)
     support_col = min_support if isinstance(min_support, Column) else F.lit(float(min_support))
     with_support = item_rows.withColumn("_support", support_col)
     counts = with_support.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max("_support").alias("_support"))
-    return _banded_fpgrowth(with_support, keys, list(item_cols), counts)
-
-
-def _banded_fpgrowth(rows: DataFrame, keys: list[str], items: list[str], counts: DataFrame) -> DataFrame:
-    """Mine many groups with a few FP-Growth runs.
-
-    Items are prefixed with a numeric group id, so an itemset never mixes
-    groups. Groups are banded by their own minimum count ``m``: band ``b``
-    holds ``2^b <= m < 2^(b+1)`` and is mined once at count ``2^b``, at most
-    half of any member's threshold; each group's itemsets are then cut at
-    its own ``m``. The number of runs grows with the logarithm of the
-    thresholds, not with the number of groups.
-    """
-    from pyspark.ml.fpm import FPGrowth
-
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
-    mins = min_count(F.col("_support"), F.col("n"))
-    groups = materialize(
-        counts.select(*keys, "n", mins.alias("_min"))
-        .withColumn("_band", F.floor(F.log2(F.col("_min"))).cast("int"))
-        .withColumn("_gid", F.monotonically_increasing_id())
-    )
-    bands = groups.groupBy("_band").agg(F.sum("n").alias("total")).collect()
-    basket = F.array_compact(F.array(*[F.col(c) for c in items]))
-    tagged = materialize(rows.join(groups.select(*keys, "_gid", "_band"), keys).select(
-        "_band", F.transform(basket, lambda i: F.concat(F.col("_gid").cast("string"), F.lit("|"), i)).alias("items")
+    groups = store(counts.select(
+        *keys, "n", min_count(F.col("_support"), F.col("n")).alias("_min"), F.monotonically_increasing_id().alias("_gid"),
+        F.ceil(F.col("n") / F.lit(slice_rows)).alias("_slices"),
     ))
-    found = []
-    for band in bands:
-        b, total = band["_band"], band["total"]
-        floor_count = 1 << b
-        # ceil(support * total) == 2^b exactly, whatever the rounding of the division.
-        support = min(1.0, (floor_count - 0.5) / total)
-        model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(tagged.where(F.col("_band") == b))
-        found.append(materialize(model.freqItemsets))
-    if not found:
-        schema = groups.select(*keys).schema.add("items", "array<string>").add("freq", "long").add("n", "long")
-        return spark.createDataFrame([], schema)
-    mined = reduce(lambda a, c: a.unionByName(c), found)
-    split = mined.select(
-        F.substring_index(F.col("items")[0], "|", 1).cast("long").alias("_gid"),
-        F.array_sort(F.transform("items", lambda i: F.substring(i, F.instr(i, "|") + 1, 1 << 30))).alias("items"),
-        F.col("freq").cast("long").alias("freq"),
-    )
-    return (
-        split.join(groups, "_gid")
-        .where(F.col("freq") >= F.col("_min"))
-        .select(*keys, "items", "freq", "n")
-    )
+    baskets = with_support.join(groups, keys).select(
+        "_gid", "n", "_min", "_slices", F.pmod(F.monotonically_increasing_id(), "_slices").alias("_slice"), _basket_text(item_cols).alias("basket"))
+    mined = store(baskets.groupBy("_gid", "_slice").applyInArrow(_mine_slice, _FOUND))
+    large = groups.where("_slices > 1")
+    if not large.isEmpty():
+        candidates = mined.join(large, "_gid").select("_gid", "items", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice")).distinct()
+        counted = baskets.where("_slices > 1").groupBy("_gid", "_slice").cogroup(
+            candidates.groupBy("_gid", "_slice")).applyInArrow(_count_candidates, _FOUND)
+        mined = mined.join(large, "_gid", "left_anti").unionByName(
+            store(counted.groupBy("_gid", "items").agg(F.sum("freq").alias("freq"))))
+    return mined.join(groups, "_gid").where(F.col("freq") >= F.col("_min")).select(*keys, "items", "freq", "n")
+
+
+def _basket_text(item_cols: Sequence[str]) -> Column:
+    def escaped(item: Column) -> Column:
+        text = F.replace(F.replace(item, F.lit(_NONE), F.lit(_NONE + "0")), F.lit(_NEXT), F.lit(_NONE + "1"))
+        return F.coalesce(text, F.lit(_NONE))
+
+    return F.array_join(F.transform(F.array(*[F.col(c) for c in item_cols]), escaped), _NEXT)
+
+
+def _mine_slice(baskets: pa.Table) -> pa.Table:
+    """Itemsets whose share of the slice is at least the share that the group asks for."""
+    n, least = baskets["n"][0].as_py(), baskets["_min"][0].as_py()
+    return _itemsets(baskets, lambda sets, freq, names: freq * n >= least * baskets.num_rows)
+
+
+def _count_candidates(baskets: pa.Table, candidates: pa.Table) -> pa.Table:
+    """How many baskets of the slice hold each candidate. Every subset of a candidate is one too."""
+    if not baskets.num_rows:
+        return pa.table({"_gid": pa.array([], pa.int64()), "items": pa.array([], pa.list_(pa.string())), "freq": pa.array([], pa.int64())})
+    wanted = {tuple(items) for items in candidates["items"].to_pylist()}
+
+    def keep(sets: np.ndarray, freq: np.ndarray, names: list[str]) -> np.ndarray:
+        return np.fromiter((tuple(names[i] for i in sorted(s)) in wanted for s in sets.tolist()), bool, len(sets))
+
+    return _itemsets(baskets, keep)
+
+
+def _itemsets(baskets: pa.Table, keep: Callable[[np.ndarray, np.ndarray, list[str]], np.ndarray]) -> pa.Table:
+    """``(_gid, items sorted, freq)`` of the itemsets that ``keep`` chooses, given their item numbers and counts."""
+    texts = baskets["basket"].combine_chunks().dictionary_encode()
+    times = np.bincount(texts.indices.to_numpy())
+    items = pc.split_pattern(texts.dictionary, _NEXT).flatten().dictionary_encode()
+    names = [None if x == _NONE else x.replace(_NONE + "1", _NEXT).replace(_NONE + "0", _NONE) for x in items.dictionary.to_pylist()]
+    ordered = sorted(x for x in names if x is not None)  # by code point, as Spark sorts
+    number = {x: i for i, x in enumerate(ordered)} | {None: -1}
+    codes = np.array([number[x] for x in names])[items.indices.to_numpy()].reshape(len(times), -1)
+    sets, freqs = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    sizes = [np.empty(0, np.int64)]
+    for found, freq in _grow(codes, times, len(ordered), lambda found, freq: keep(found, freq, ordered)):
+        sets.append(np.sort(found, axis=1).ravel())
+        sizes.append(np.full(len(found), found.shape[1]))
+        freqs.append(freq)
+    offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+    values = pa.array(ordered, pa.string()).take(pa.array(np.concatenate(sets)))
+    freq = np.concatenate(freqs)
+    gid = baskets["_gid"][0].as_py()
+    return pa.table({
+        "_gid": pa.array(np.full(len(freq), gid)), "items": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values), "freq": pa.array(freq),
+    })
+
+
+def _grow(codes: np.ndarray, times: np.ndarray, width: int, keep) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Extend kept itemsets feature by feature; only the rows that hold a kept itemset are counted further.
+
+    ``codes`` has a row per distinct basket and a column per feature (-1: no item), ``times`` how often each occurs.
+    """
+    features = np.ascontiguousarray(codes.T)
+    pending = [(0, np.arange(len(times)), np.zeros(len(times), np.int64), np.empty((1, 0), np.int64))]
+    while pending:
+        first, rows, held, sets = pending.pop()  # rows[i] holds the itemset sets[held[i]]
+        for feature in range(first, len(features)):
+            item = features[feature][rows]
+            has = item >= 0
+            members, key = rows[has], held[has] * width + item[has]
+            if len(sets) * width <= 4 * len(key) + 1024:
+                freq = np.bincount(key, times[members], len(sets) * width).astype(np.int64)
+                found = np.flatnonzero(freq)
+                place = np.zeros(len(freq), np.int64)
+                place[found] = np.arange(len(found))
+                at, freq = place[key], freq[found]
+            else:
+                found, at = np.unique(key, return_inverse=True)
+                freq = np.bincount(at, times[members], len(found)).astype(np.int64)
+            grown = np.column_stack([sets[found // width], found % width])
+            kept = keep(grown, freq)
+            if not kept.any():
+                continue
+            yield grown[kept], freq[kept]
+            if feature + 1 < len(features):
+                inside = kept[at]
+                pending.append((feature + 1, members[inside], (np.cumsum(kept) - 1)[at[inside]], grown[kept]))
 
 
 def holds_feature(items: Column, features: Column) -> Column:
@@ -194,17 +251,23 @@ def prune_rules(rules: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Drop a rule when a rule with the same consequent, exactly the same confidence and a proper
     subset of its antecedent exists.
 
-    Each rule's proper antecedent subsets are looked up by equality on
-    ``(group, consequent, confidence, subset)``, so no group of rules is
-    compared pair by pair and a common confidence such as 1.0 is no hot key.
+    Subsets are looked up by equality on ``(group, consequent, confidence,
+    subset)``, so no group of rules is compared pair by pair and a common
+    confidence such as 1.0 is no hot key. Subsets with one item less come
+    first: they drop most rules, and all subsets are needed only of the rest.
+    A dropped rule needs no lookup, as the rule that dropped it stands in for it.
     """
     keys = list(group_cols)
+    rules = store(rules)
+    shortest = store(_without_dominated(rules, _ONE_LESS, keys))
+    return _without_dominated(shortest, _PROPER_SUBSETS, keys)
+
+
+def _without_dominated(rules: DataFrame, subsets: str, keys: list[str]) -> DataFrame:
     rule_keys = keys + ["consequent", "confidence"]
-    subsets = rules.where(F.size("antecedent") >= 2).select(
-        *rule_keys, "antecedent", F.explode(F.expr(_PROPER_SUBSETS)).alias("sub")
-    )
+    exploded = rules.where(F.size("antecedent") >= 2).select(*rule_keys, "antecedent", F.explode(F.expr(subsets)).alias("sub"))
     general = rules.select(*rule_keys, F.col("antecedent").alias("sub"))
-    dominated = subsets.join(general, rule_keys + ["sub"], "left_semi").select(*keys, "consequent", "antecedent").distinct()
+    dominated = exploded.join(general, rule_keys + ["sub"], "left_semi").select(*keys, "consequent", "antecedent").distinct()
     return rules.join(dominated, keys + ["consequent", "antecedent"], "left_anti")
 
 

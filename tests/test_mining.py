@@ -127,6 +127,18 @@ def test_fpgrowth_and_grouped_miner_match_brute_force(spark):
             assert {r["n"] for r in got if r["g"] == g} == {len(baskets)}
 
 
+def test_groups_mined_in_slices_keep_exact_counts(spark):
+    odd = "cpu=\x1f1\x1e0"  # made up: an item holding the signs that separate items
+    baskets = [b + ([odd] if i % 3 else []) for i, b in enumerate(_random_baskets(5, 90))]
+    rows = [("g", *[next((x for x in b if x.startswith(name) and x != odd), None) for name in ("rate", "cpu", "net", "screen")],
+             odd if odd in b else None) for b in baskets]
+    df = spark.createDataFrame(rows, "g string, i0 string, i1 string, i2 string, i3 string, i4 string")
+    for support in (0.0, 0.08):
+        got = grouped_itemsets(df, ["g"], ["i0", "i1", "i2", "i3", "i4"], support, slice_rows=20).collect()
+        assert {tuple(r["items"]): r["freq"] for r in got} == brute_itemsets(baskets, support)
+        assert len({tuple(r["items"]) for r in got}) == len(got)
+
+
 def test_rules_and_pruning_match_brute_force(spark):
     baskets = _random_baskets(7, 150)
     fp, n, _ = fpgrowth_itemsets(basket_df(spark, baskets), 0.03)
