@@ -35,7 +35,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from energy_rules.config import materialize
+from energy_rules.config import store
 from energy_rules.functions.features import DEFAULT_FEATURES, Feature, NumericFeature, cut_features
 
 DEFAULT_ACCURACY = 10000
@@ -197,7 +197,7 @@ def _cuts_by_group(df: DataFrame, feats: Sequence[NumericFeature], group_cols: l
     # A group without any value still needs its rows of empty cuts, so groups are counted along with the values.
     groups = df.select(*group_cols).distinct()
     grid = groups.select(*group_cols, F.explode(F.array(*[F.lit(f.prefix) for f in feats])).alias("feature"))
-    placed = materialize(
+    placed = store(
         counted.repartitionByRange(*[F.col(c) for c in (*keys, "value")]).withColumn("_part", F.spark_partition_id())
     )
     # One row per group and partition that holds some of it.
