@@ -146,8 +146,9 @@ def fit_cuts(
     in_band = reduce(lambda a, b: a | b, [(value >= lo) & (value <= hi) for lo, hi in zip(lo_i, hi_i)])
 
     # Pass 2: one scan gives both the count below every bracket and the bracket contents.
+    # The brackets, a row for each feature, are sent to the values, which stay where they are read.
     histogram = (
-        pop.join(brackets.select(*keys, "lo", "hi"), keys)
+        pop.join(F.broadcast(brackets.select(*keys, "lo", "hi")), keys)
         .groupBy(*keys, at_or_above_lo.alias("k"), F.when(in_band, value).alias("v"))
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
@@ -160,7 +161,7 @@ def fit_cuts(
     )
     band = (
         histogram.where(F.col("v").isNotNull())
-        .join(targets, keys)
+        .join(F.broadcast(targets), keys)
         .select(
             *keys, "v", "cnt", "below", "rank",
             F.explode(F.array_compact(F.array(*[
@@ -178,7 +179,7 @@ def fit_cuts(
         .select(*keys, "t", F.col("r").alias("rank"))
     )
     redo = (
-        pop.join(missed, keys)
+        pop.join(F.broadcast(missed), keys)
         .groupBy(*keys, "t", "rank", F.col("value").alias("v"))
         .agg(F.count(F.lit(1)).alias("cnt"))
         .select(*keys, "t", "v", "cnt", F.lit(0).cast("long").alias("below"), "rank")

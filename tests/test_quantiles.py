@@ -108,3 +108,11 @@ def test_source_cuts_redo_missed_brackets(spark):
         got = fit_source_cuts(df, exact=True, accuracy=accuracy, features=SPEC)
         assert got["x"] == brute([r[1] for r in rows if _valid_x(r[1])], 4)
         assert got["y"] == brute([r[2] for r in rows if _valid_y(r[2])], 3)
+
+
+def test_no_task_gets_all_values_of_a_feature(spark):
+    df = spark.range(50_000).selectExpr("'a' AS g", "cast(id % 997 AS double) AS x", "cast(id AS double) AS y")
+    plan = fit_cuts(df, SPEC, exact=True)._jdf.queryExecution().executedPlan().toString()
+    moved = [below for line, below in zip(plan.splitlines(), plan.splitlines()[1:]) if "Exchange" in line]
+    # Values are summed or counted before they are moved, and never sent to every task.
+    assert moved and not [line for line in moved if "value#" in line and "Aggregate" not in line]
