@@ -11,6 +11,7 @@ from energy_rules.operators.mining import (
     association_rules,
     fpgrowth_itemsets,
     grouped_itemsets,
+    pack,
     prune_rules,
     rank_rules,
     target_rules,
@@ -139,6 +140,20 @@ def test_groups_mined_in_slices_keep_exact_counts(spark):
         assert len({tuple(r["items"]) for r in got}) == len(got)
 
 
+def test_items_packed_in_numbers_are_mined_like_items_in_texts(spark):
+    known = [[f"{name}=q{i}" for i in range(1, n + 1)] for name, n in (("rate", 4), ("cpu", 3))]
+    baskets = _random_baskets(11, 90)
+    rows = []
+    for b in baskets:
+        item = {x.split("=")[0]: x for x in b}
+        rows.append(("g", *[items.index(item[name]) + 1 if name in item else 0 for name, items in zip(("rate", "cpu"), known)],
+                     item.get("net"), item.get("screen")))
+    df = spark.createDataFrame(rows, "g string, rate int, cpu int, net string, screen string")
+    for slice_rows in (20, 1000):
+        got = grouped_itemsets(df, ["g"], ["net", "screen"], 0.05, slice_rows, pack([F.col("rate"), F.col("cpu")]), known).collect()
+        assert {tuple(r["items"]): r["freq"] for r in got} == brute_itemsets(baskets, 0.05)
+
+
 def test_rules_and_pruning_match_brute_force(spark):
     baskets = _random_baskets(7, 150)
     fp, n, _ = fpgrowth_itemsets(basket_df(spark, baskets), 0.03)
