@@ -140,6 +140,16 @@ def test_groups_mined_in_slices_keep_exact_counts(spark):
         assert len({tuple(r["items"]) for r in got}) == len(got)
 
 
+def test_slices_are_mined_only_once_where_one_basket_is_enough(spark, monkeypatch):
+    baskets = _random_baskets(3, 60)
+    df = spark.createDataFrame([("g", *[next((x for x in b if x.startswith(name)), None) for name in ("rate", "cpu", "net")]) for b in baskets],
+                               "g string, i0 string, i1 string, i2 string")
+    monkeypatch.setattr(type(df.groupBy("g")), "cogroup", None)  # a second pass would call it
+    got = grouped_itemsets(df, ["g"], ["i0", "i1", "i2"], 0.0, slice_rows=20).collect()
+    expected = brute_itemsets([[x for x in b if not x.startswith("screen")] for b in baskets], 0.0)
+    assert {tuple(r["items"]): r["freq"] for r in got} == expected and len(got) == len(expected)
+
+
 def test_items_packed_in_numbers_are_mined_like_items_in_texts(spark):
     known = [[f"{name}=q{i}" for i in range(1, n + 1)] for name, n in (("rate", 4), ("cpu", 3))]
     baskets = _random_baskets(11, 90)
